@@ -14,8 +14,11 @@ from snapstar.plans import history_reports as hr
 from snapstar.plans import measures as m
 from snapstar.plans import quality as q
 from snapstar.plans import reports as r
+from snapstar.plans.loads import weekly_load
 from snapstar.plans.warehouse import Warehouse, warehouse_from_exports
-from snapstar.sources.landing import discover_new_exports, table_path
+from snapstar.session import scratch_folder
+from snapstar.sources.landing import discover_new_exports, read_dump_rows, table_path
+from snapstar.sources.warehouse_io import read_warehouse, write_warehouse
 
 
 def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -304,3 +307,36 @@ def bug_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.kpi_summary(_wh(spark, tables_dir))
+
+
+# Jobs that write a warehouse. Each run takes a new folder below the session's
+# shared checkpoint folder and returns the fact as stored there.
+def bug_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the whole history from all exports, write the star (dimensions first) and read the fact back."""
+    wh = _wh(spark, tables_dir)
+    root = scratch_folder(spark, "backfill")
+    write_warehouse(wh, root)
+    return read_warehouse(spark, root).fact
+
+
+def _weekly_root(spark: SparkSession, tables_dir: str) -> str:
+    root = scratch_folder(spark, "weekly")
+    weekly_load(
+        spark,
+        read_dump_rows(spark, tables_dir),
+        spark.read.parquet(table_path(tables_dir, "dump_listing")),
+        spark.read.parquet(table_path(tables_dir, "held_files")),
+        root,
+    )
+    return root
+
+
+def weekly_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the weekly load over the landing area and file index; return the stored fact."""
+    return read_warehouse(spark, _weekly_root(spark, tables_dir)).fact
+
+
+def fact_foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphaned fact keys of the warehouse that the weekly load writes."""
+    wh = read_warehouse(spark, _weekly_root(spark, tables_dir))
+    return q.fact_foreign_key_check(wh.fact, q.warehouse_dimensions(wh))
