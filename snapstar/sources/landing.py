@@ -61,7 +61,8 @@ def bind_csv_headers(lines: DataFrame, positions: list[str]) -> DataFrame:
     # One header row per file: bounded by the number of files.
     headers = tagged.where("_is_header").groupBy("file_name").agg(F.first("_fields").alias("_header"))
     body = tagged.where(~F.col("_is_header")).join(headers, "file_name", "left")
-    missing = F.filter(F.array(*[F.lit(h) for h in names]), lambda h: ~F.array_contains(F.col("_header"), h))
+    present = F.filter(F.col("_header"), lambda h: h.isNotNull())
+    missing = F.filter(F.array(*[F.lit(h) for h in names]), lambda h: ~F.array_contains(present, h))
     checked = body.withColumn(
         "_ok",
         F.when(F.col("_header").isNull(), F.raise_error(F.concat(F.lit("export file without header: "), F.col("file_name"))))
