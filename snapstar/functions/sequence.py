@@ -1,7 +1,8 @@
 """Stable consecutive keys for new dimension members.
 
 The rows to number are first checkpointed, so every later step reads the same
-rows and a recomputed task cannot change a key. A modest number of rows (the
+rows and a recomputed task cannot change a key; the numbered rows are
+checkpointed too, so lookups read a materialised table. A modest number of rows (the
 usual weekly case) is numbered with ``row_number`` per group. A large number,
 as in a first backfill, is numbered without funnelling rows through one task:
 rows are range-partitioned on the ordering, numbered inside each partition and
@@ -56,9 +57,8 @@ def sequence_keys(
             numbered = numbered.join(F.broadcast(bases), group_cols)
         else:
             numbered = _with_base(numbered, group_cols, start_after)
-        return numbered.withColumn(key_col, (F.col("_seq_base") + F.col("_seq_rank")).cast("long")).drop(
-            "_seq_rank", "_seq_base"
-        )
+        keyed = numbered.withColumn(key_col, (F.col("_seq_base") + F.col("_seq_rank")).cast("long"))
+        return reliable_checkpoint(keyed.drop("_seq_rank", "_seq_base"))
 
     tagged = (
         rows.repartitionByRange(*ordering)
@@ -75,7 +75,8 @@ def sequence_keys(
     spans = spans.withColumn("_seq_before", F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)))
     spans = _with_base(spans, group_cols, start_after)
     keyed = tagged.join(F.broadcast(spans), group_cols + ["_seq_part"])
-    return keyed.withColumn(
+    keyed = keyed.withColumn(
         key_col,
         (F.col("_seq_base") + F.col("_seq_before") + F.col("_seq_pos") - F.col("_seq_first") + 1).cast("long"),
     ).drop("_seq_part", "_seq_pos", "_seq_n", "_seq_first", "_seq_before", "_seq_base")
+    return reliable_checkpoint(keyed)
