@@ -15,14 +15,18 @@ from snapstar.plans import measures as m
 from snapstar.plans import quality as q
 from snapstar.plans import reports as r
 from snapstar.plans.loads import weekly_load
-from snapstar.plans.warehouse import Warehouse, warehouse_from_exports
+from snapstar.plans.warehouse import SHARED_WAREHOUSES, Warehouse
 from snapstar.session import scratch_folder
 from snapstar.sources.landing import discover_new_exports, read_dump_rows, table_path
 from snapstar.sources.warehouse_io import read_warehouse, write_warehouse
 
 
-def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return warehouse_from_exports(spark, tables_dir)
+def shared_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The warehouse of ``tables_dir``, built once per session and unchanged input."""
+    return SHARED_WAREHOUSES.get(spark, tables_dir)
+
+
+_wh = shared_warehouse
 
 
 # Staging and validation.

@@ -33,7 +33,7 @@ from snapstar.operators.history import attach_keys, history_rows
 from snapstar.operators.staging import stage_snapshot_rows
 from snapstar.operators.validation import kept_rows, validation_report
 from snapstar.session import reliable_checkpoint
-from snapstar.sources.landing import read_dump_rows
+from snapstar.sources.landing import read_dump_rows, spread_narrow_input, table_path
 
 # Lookup tables up to this many rows are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 2_000_000
@@ -116,23 +116,68 @@ def member_counts(name_members: DataFrame, os_members: DataFrame) -> dict[str, i
     return counts
 
 
-def build_warehouse(raw: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> Warehouse:
-    """Build every warehouse table from raw export lines (``bug_dump_rows`` shape)."""
+def build_warehouse(raw: DataFrame, broadcast_rows: int = BROADCAST_ROWS, materialize_fact: bool = True) -> Warehouse:
+    """Build every warehouse table from raw export lines (``bug_dump_rows`` shape).
+
+    The cleaned rows, the kept rows and (with ``materialize_fact``) the fact
+    are written to the shared checkpoint folder: each feeds several tables or
+    reports, and reading them back is cheaper than cleaning, checking and
+    joining again.
+    """
     spark = raw.sparkSession
-    # The cleaned rows feed the quarantine, eleven tables and the fact: write
-    # them once to the shared checkpoint folder instead of cleaning again.
-    staged = reliable_checkpoint(stage_snapshot_rows(raw))
-    report = validation_report(staged)
-    kept = kept_rows(staged, report)
+    staged = reliable_checkpoint(stage_snapshot_rows(spread_narrow_input(raw)))
+    report = reliable_checkpoint(validation_report(staged))
+    kept = reliable_checkpoint(kept_rows(staged, report))
     names = new_name_members(name_member_candidates(kept), None)
     oses = new_os_members(os_member_candidates(kept), None)
     counts = member_counts(names, oses)
     calendar = unknown_calendar_row(spark).unionByName(calendar_rows(calendar_days(kept)))
     keyed = attach_keys(kept, names, oses, counts, broadcast_rows)
     fact = history_rows(keyed)
+    if materialize_fact:
+        fact = reliable_checkpoint(fact)
     return Warehouse(staged, report, kept, names, oses, calendar, fact, counts)
 
 
 def warehouse_from_exports(spark: SparkSession, tables_dir: str) -> Warehouse:
     """Warehouse of the ``bug_dump_rows`` table found in ``tables_dir``."""
     return build_warehouse(read_dump_rows(spark, tables_dir))
+
+
+def input_signature(spark: SparkSession, path: str) -> tuple:
+    """(file, size, modification time) of every file below ``path``: changes when the input does."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+class WarehouseCache:
+    """Built warehouses shared by the reports of one session.
+
+    Reports over the same, unchanged input read one build instead of each
+    cleaning and keying the exports again, as a reporting model is refreshed
+    once and queried many times. An entry is reused only while the input
+    files keep their size and modification time and the session is the same.
+    """
+
+    def __init__(self) -> None:
+        self._entries: dict[tuple, Warehouse] = {}
+
+    def get(self, spark: SparkSession, tables_dir: str) -> Warehouse:
+        path = table_path(tables_dir, "bug_dump_rows")
+        key = (id(spark), spark.sparkContext.applicationId, input_signature(spark, path))
+        wh = self._entries.get(key)
+        if wh is None:
+            wh = warehouse_from_exports(spark, tables_dir)
+            self._entries = {k: v for k, v in self._entries.items() if k[1] == key[1]}
+            self._entries[key] = wh
+        return wh
+
+
+SHARED_WAREHOUSES = WarehouseCache()

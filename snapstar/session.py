@@ -62,6 +62,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a DataFrame as a Parquet table in the shared checkpoint folder.
+
+    Reading the table back cuts the lineage: later steps, and tasks retried
+    after an executor is lost, read the same rows instead of recomputing
+    them. Parquet is written and read column-wise and vectorised, which is
+    much cheaper than checkpointing serialised rows.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "table")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
