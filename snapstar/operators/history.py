@@ -100,3 +100,41 @@ def rows_valid_on(fact: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
     return covered.withColumn(
         "as_of_date", F.explode(F.slice(arr, F.col("_lo") + 1, F.col("_hi") - F.col("_lo")))
     ).drop("_lo", "_hi")
+
+
+def close_current_rows(fact: DataFrame, snapshot_bugs: DataFrame, snapshot_day: datetime.date) -> DataFrame:
+    """Close the current row of every bug exported again on ``snapshot_day``.
+
+    The closed row ends the day before; rows of bugs absent from the snapshot
+    stay as they are (a bug missing from an export keeps its current row).
+    """
+    touched = snapshot_bugs.select("bug_id").distinct().withColumn("_again", F.lit(True))
+    end_key = date_key(F.date_sub(F.lit(snapshot_day), 1))
+    marked = fact.join(touched, "bug_id", "left")
+    closing = F.col("is_current") & F.col("_again").isNotNull()
+    return marked.select(
+        *[
+            F.when(closing, end_key).otherwise(F.col("valid_to_id")).alias("valid_to_id") if c == "valid_to_id"
+            else (F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current") if c == "is_current" else F.col(c))
+            for c in FACT_COLUMNS
+        ]
+    )
+
+
+def apply_snapshot(fact: DataFrame, keyed_snapshot: DataFrame) -> DataFrame:
+    """Fold one keyed snapshot, newer than every history row, into the history.
+
+    Current rows of the bugs it contains are closed, and each of its rows is
+    added as a current, open-ended row. Folding the snapshots one by one in
+    day order gives the same history as ``history_rows`` over all of them.
+    """
+    days = [r[0] for r in keyed_snapshot.select("snapshot_date").distinct().collect()]
+    if len(days) != 1:
+        raise ValueError("apply_snapshot takes the rows of exactly one snapshot day")
+    (day,) = days
+    newest = fact.agg(F.max("valid_from_id")).first()[0]
+    if newest is not None and newest >= int(day.strftime("%Y%m%d")):
+        raise ValueError("apply_snapshot only appends a snapshot newer than the history; reload older days instead")
+    closed = close_current_rows(fact, keyed_snapshot, day)
+    inserted = history_rows(keyed_snapshot)
+    return closed.unionByName(inserted)

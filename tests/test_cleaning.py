@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapstar.config import TEXT_COLUMNS
 from snapstar.functions.columns import parse_timestamp_ntz
 from snapstar.functions.sequence import sequence_keys
+from snapstar.operators.history import apply_snapshot, attach_keys, history_rows
 from snapstar.plans import measures, reports
 from snapstar.plans.warehouse import build_warehouse
 from snapstar.sources.landing import RAW_COLUMNS
@@ -174,3 +176,19 @@ def test_sequence_keys_large_path_matches_window_path(spark):
     for g in "012":
         keys = sorted(key for gg, _, key in a if gg == g)
         assert keys == list(range(1, len(keys) + 1))
+
+
+def test_folding_snapshots_equals_backfill(spark):
+    days = ["2025-10-06", "2025-10-13", "2025-10-20"]
+    rows = [line(1, f"tracker-dump-{days[0]}-s0.csv"), line(1, f"tracker-dump-{days[1]}-s0.csv", status="resolved"),
+            line(2, f"tracker-dump-{days[0]}-s0.csv"), line(2, f"tracker-dump-{days[2]}-s0.csv"),
+            line(3, f"tracker-dump-{days[1]}-s0.csv"), line(1, f"tracker-dump-{days[2]}-s0.csv", resolution="fixed")]
+    wh = build_warehouse(raw_frame(spark, rows))
+    keyed = attach_keys(wh.kept, wh.name_members, wh.os_members, wh.member_counts)
+    by_day = [keyed.where(F.col("snapshot_date") == F.lit(d).cast("date")) for d in days]
+    folded = history_rows(by_day[0])
+    for day_rows in by_day[1:]:
+        folded = apply_snapshot(folded, day_rows)
+    assert sorted(folded.collect()) == sorted(wh.fact.collect())
+    with pytest.raises(ValueError):
+        apply_snapshot(folded, by_day[0])
