@@ -296,5 +296,29 @@ def measures_for_slice(
 
 
 def rank_by(col: str, *partition: str) -> Column:
-    """1 + number of rows (within the partition) with a strictly larger value."""
+    """1 + number of rows within the partition with a strictly larger value.
+
+    For ranks inside small partitions (severities of one category); ranks over
+    a whole report use ``with_rank``.
+    """
     return F.rank().over(Window.partitionBy(*partition).orderBy(F.col(col).desc())).cast("int")
+
+
+def with_rank(df: DataFrame, col: str, rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col`` = 1 + number of rows with a strictly larger ``col``.
+
+    No window runs over all rows: the rows are first counted per distinct
+    value, and the ranks come from a running sum over those values. Counts of
+    groups that add up to N take at most sqrt(2N) distinct values, so the
+    value table stays small enough to broadcast back.
+    """
+    values = df.groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+    above = Window.orderBy(F.col(col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = values.select(col, (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int").alias(rank_col))
+    return df.join(F.broadcast(ranks), col)
+
+
+def with_share(df: DataFrame, col: str, share_col: str = "share") -> DataFrame:
+    """Add ``share_col`` = ``col`` / its total over all rows (0 when the total is 0)."""
+    total = df.agg(F.sum(col)).first()[0] or 0
+    return df.withColumn(share_col, safe_divide(F.col(col), F.lit(total)))

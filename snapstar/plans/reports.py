@@ -2,8 +2,10 @@
 
 Each report aggregates the fact on the key of one role first and joins the
 (small) dimension afterwards, so names are attached to one row per member
-instead of to every fact row. Shares and ranks are windows over the grouped
-rows, whose number is bounded by the dimension's size.
+instead of to every fact row. Ranks over a whole report come from a small
+table of distinct values (``with_rank``) and shares from one total, so no
+window collects every group into one task; ranks and shares inside a
+category use windows partitioned by the category.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from snapstar.plans.measures import (
     headline_measures,
     labeled,
     rank_by,
+    with_rank,
+    with_share,
     submission_month,
     submission_year,
 )
@@ -45,10 +49,6 @@ def _member_names(wh: Warehouse, family: str, role: str) -> DataFrame:
     return wh.lookup(family, role, with_key=False)
 
 
-def _share_of_total(col: str) -> Column:
-    return safe_divide(F.col(col), F.sum(col).over(Window.partitionBy()))
-
-
 # ---------------------------------------------------------------- developers
 
 
@@ -74,12 +74,10 @@ def resolved_by_developer(wh: Warehouse) -> DataFrame:
     """Developers (key 0 excluded) ranked by current resolved bugs assigned to them."""
     f = labeled(wh, ["resolution"]).where(current() & is_resolved() & assigned())
     per = f.groupBy("assignee_id").agg(F.count(F.lit(1)).alias("bugs_resolved"))
-    return per.join(_member_names(wh, "user", "assignee"), "assignee_id").select(
-        F.col("assignee_id").alias("user_id"),
-        F.col("assignee_name").alias("user_name"),
-        *_longs("bugs_resolved"),
-        rank_by("bugs_resolved").alias("rank"),
+    out = per.join(_member_names(wh, "user", "assignee"), "assignee_id").select(
+        F.col("assignee_id").alias("user_id"), F.col("assignee_name").alias("user_name"), *_longs("bugs_resolved")
     )
+    return with_rank(out, "bugs_resolved").select("user_id", "user_name", "bugs_resolved", "rank")
 
 
 def resolution_time_by_developer(wh: Warehouse) -> DataFrame:
@@ -102,12 +100,10 @@ def assigned_by_developer(wh: Warehouse) -> DataFrame:
     per = f.groupBy("assignee_id").agg(
         count_where(assigned()).alias("bugs_assigned"), count_where(~is_resolved()).alias("bugs_open")
     )
-    return per.join(_member_names(wh, "user", "assignee"), "assignee_id").select(
-        F.col("assignee_id").alias("user_id"),
-        F.col("assignee_name").alias("user_name"),
-        *_longs("bugs_assigned", "bugs_open"),
-        _share_of_total("bugs_assigned").alias("share"),
+    out = per.join(_member_names(wh, "user", "assignee"), "assignee_id").select(
+        F.col("assignee_id").alias("user_id"), F.col("assignee_name").alias("user_name"), *_longs("bugs_assigned", "bugs_open")
     )
+    return with_share(out, "bugs_assigned")
 
 
 def developer_workload_report(wh: Warehouse) -> DataFrame:
@@ -148,7 +144,7 @@ def bugs_by_reporter(wh: Warehouse) -> DataFrame:
 def top_reporters(wh: Warehouse, n: int = 10) -> DataFrame:
     """Reporters with the most current bugs; every reporter tied at the cut-off rank is kept."""
     per = wh.fact.where(current()).groupBy("reporter_id").agg(F.count(F.lit(1)).alias("bugs_current"))
-    ranked = per.withColumn("rank", rank_by("bugs_current")).where(F.col("rank") <= n)
+    ranked = with_rank(per, "bugs_current").where(F.col("rank") <= n)
     return ranked.join(_member_names(wh, "user", "reporter"), "reporter_id").select(
         F.col("reporter_id").alias("user_id"), F.col("reporter_name").alias("user_name"), *_longs("bugs_current"), "rank"
     )
@@ -160,13 +156,11 @@ def top_reporters(wh: Warehouse, n: int = 10) -> DataFrame:
 def bugs_by_category(wh: Warehouse) -> DataFrame:
     """Categories ranked by current bugs, with their share of all current bugs."""
     per = wh.fact.where(current()).groupBy("category_id").agg(F.count(F.lit(1)).alias("bugs_created"))
-    return per.join(_member_names(wh, "category", "category"), "category_id").select(
-        "category_id",
-        "category_name",
-        *_longs("bugs_created"),
-        _share_of_total("bugs_created").alias("share"),
-        rank_by("bugs_created").alias("rank"),
+    out = per.join(_member_names(wh, "category", "category"), "category_id").select(
+        "category_id", "category_name", *_longs("bugs_created")
     )
+    out = with_rank(with_share(out, "bugs_created"), "bugs_created")
+    return out.select("category_id", "category_name", "bugs_created", "share", "rank")
 
 
 def open_vs_fixed_by_category(wh: Warehouse) -> DataFrame:
@@ -229,12 +223,10 @@ def component_health_report(wh: Warehouse) -> DataFrame:
 def bugs_by_version(wh: Warehouse) -> DataFrame:
     """Product versions ranked by the current bugs reported against them."""
     per = wh.fact.where(current()).groupBy("product_version_id").agg(F.count(F.lit(1)).alias("bugs_created"))
-    return per.join(_member_names(wh, "version", "product_version"), "product_version_id").select(
-        F.col("product_version_id").alias("version_id"),
-        F.col("product_version_name").alias("version_name"),
-        *_longs("bugs_created"),
-        rank_by("bugs_created").alias("rank"),
+    out = per.join(_member_names(wh, "version", "product_version"), "product_version_id").select(
+        F.col("product_version_id").alias("version_id"), F.col("product_version_name").alias("version_name"), *_longs("bugs_created")
     )
+    return with_rank(out, "bugs_created").select("version_id", "version_name", "bugs_created", "rank")
 
 
 def correction_rate_by_version(wh: Warehouse) -> DataFrame:
@@ -266,7 +258,7 @@ def fixed_by_version(wh: Warehouse) -> DataFrame:
     names = _member_names(wh, "version", "version")
     out = both.join(names, "version_id").select("version_id", "version_name", *_longs("bugs_fixed", "fixed_in_version"))
     out = out.where((F.col("bugs_fixed") > 0) | (F.col("fixed_in_version") > 0))
-    return out.withColumn("rank", rank_by("bugs_fixed"))
+    return with_rank(out, "bugs_fixed").select("version_id", "version_name", "bugs_fixed", "fixed_in_version", "rank")
 
 
 def version_fix_ratio(wh: Warehouse) -> DataFrame:
@@ -405,7 +397,7 @@ def bugs_by_os(wh: Warehouse) -> DataFrame:
         F.when(F.col("os_name_key") == "unknown", F.lit("Unknown")).otherwise(F.col("_shown")).alias("os_name"),
         *_longs("bugs"),
     )
-    return out.withColumn("rank", rank_by("bugs"))
+    return with_rank(out, "bugs").select("os_name", "bugs", "rank")
 
 
 def os_family(name_key: Column, rules=OS_FAMILY_RULES, other: str = OS_FAMILY_OTHER) -> Column:
@@ -424,7 +416,7 @@ def bugs_by_os_family(wh: Warehouse, rules=OS_FAMILY_RULES) -> DataFrame:
     """Current bugs per OS family (Windows, macOS, Linux, other, unknown) and their share."""
     rows = wh.fact.where(current()).join(wh.os_lookup().select("os_id", "os_name_key"), "os_id")
     per = rows.groupBy(os_family(F.col("os_name_key"), rules).alias("family")).agg(F.count(F.lit(1)).alias("bugs"))
-    return per.select("family", *_longs("bugs"), _share_of_total("bugs").alias("share"))
+    return with_share(per.select("family", *_longs("bugs")), "bugs")
 
 
 def bugs_rollup_os(wh: Warehouse) -> DataFrame:
