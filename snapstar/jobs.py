@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapstar.plans import dashboard as dash
 from snapstar.plans import history_reports as hr
 from snapstar.plans import measures as m
 from snapstar.plans import quality as q
@@ -313,6 +314,22 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.kpi_summary(_wh(spark, tables_dir))
 
 
+# Report pages.
+def dashboard_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visual of the five report pages as long (page, question, visual, label, measure, value) rows."""
+    return dash.dashboard_pages(_wh(spark, tables_dir))
+
+
+def report_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables (with row counts) and measures (with values) that each page's perspective offers."""
+    return dash.report_perspectives(_wh(spark, tables_dir))
+
+
+def unnamed_model_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model's resolution rate and its empty placeholder measure."""
+    return dash.unnamed_model_measures(_wh(spark, tables_dir))
+
+
 # Jobs that write a warehouse. Each run takes a new folder below the session's
 # shared checkpoint folder and returns the fact as stored there.
 def bug_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

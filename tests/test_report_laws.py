@@ -188,3 +188,31 @@ def test_unknown_shares_and_profile(wh):
     prof = quality.snapshot_profile(wh).collect()
     staged = wh.staged.groupBy("snapshot_date").count().collect()
     assert {r.snapshot_date: r.rows for r in prof} == {r.snapshot_date: r["count"] for r in staged}
+
+
+def test_dashboard_pages_cover_every_question(wh):
+    from snapstar.plans import dashboard
+
+    rows = dashboard.dashboard_pages(wh).collect()
+    assert {r.page for r in rows} == set(dashboard.PAGES)
+    assert len({r.question for r in rows}) == 15
+    counts = measures.current_bug_counts(wh).collect()[0]
+    card = {r.measure: r.value for r in rows if r.question == "How many bugs are still open today?"}
+    assert card["bugs_open"] == counts.bugs_open and card["bugs_current"] == counts.bugs_current
+    by_cat = sum(r.value for r in rows if r.question.startswith("Which categories generate") and r.measure == "bugs_created")
+    assert by_cat == counts.bugs_current
+    year_rows = dashboard.dashboard_pages(wh, year=2025).collect()
+    card_2025 = {r.measure: r.value for r in year_rows if r.question == "How many bugs are still open today?"}
+    assert card_2025["bugs_current"] <= counts.bugs_current
+
+
+def test_unnamed_measures_and_perspectives(wh):
+    from snapstar.plans import dashboard
+
+    row = dashboard.unnamed_model_measures(wh).collect()[0]
+    fact = wh.fact.count()
+    assert row.measure_1 is None and 0 <= row.resolution_rate <= 1 and row.bugs_ever > 0
+    persp = dashboard.report_perspectives(wh).collect()
+    sizes = {r.object_name: r.value for r in persp if r.object_kind == "table"}
+    assert sizes["fact_bug"] == fact
+    assert {r.perspective for r in persp} == set(dashboard.PERSPECTIVES)
