@@ -254,6 +254,11 @@ def release_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.release_quality_report(_wh(spark, tables_dir))
 
 
+def reopened_after_fix_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product version: current bugs and those reopened after a fix."""
+    return r.reopened_after_fix_by_version(_wh(spark, tables_dir))
+
+
 def release_fix_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.release_fix_list(_wh(spark, tables_dir))
 

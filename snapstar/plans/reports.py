@@ -568,3 +568,23 @@ def kpi_summary(wh: Warehouse) -> DataFrame:
         (safe_divide("assigned", "total_bugs") * 100).alias("assigned_rate_pct"),
     )
 
+
+
+def reopened_after_fix_by_version(wh: Warehouse) -> DataFrame:
+    """Per product version: current bugs, and those reopened after having been fixed.
+
+    A bug counts when some history row marks it reopened after an earlier
+    row marked it fixed. The flag comes from windows over the bug's own rows
+    (one per snapshot day); the version is that of the bug's current row.
+    """
+    f = labeled(wh, ["resolution"])
+    earlier = Window.partitionBy("bug_id").orderBy("valid_from_id").rowsBetween(Window.unboundedPreceding, -1)
+    f = f.withColumn("_fixed_before", F.max(is_fixed().cast("int")).over(earlier) == 1)
+    f = f.withColumn("_reopened_after_fix", F.max(is_reopened() & F.coalesce(F.col("_fixed_before"), F.lit(False))).over(Window.partitionBy("bug_id")))
+    per = f.where(current()).groupBy(F.col("product_version_id").alias("version_id")).agg(
+        F.count(F.lit(1)).alias("bugs_current"), count_where(F.col("_reopened_after_fix")).alias("bugs_reopened_after_fix")
+    )
+    return per.join(_member_names(wh, "version", "version"), "version_id").select(
+        "version_id", "version_name", *_longs("bugs_current", "bugs_reopened_after_fix"),
+        safe_divide("bugs_reopened_after_fix", "bugs_current").alias("reopen_rate"),
+    )

@@ -216,3 +216,23 @@ def test_unnamed_measures_and_perspectives(wh):
     sizes = {r.object_name: r.value for r in persp if r.object_kind == "table"}
     assert sizes["fact_bug"] == fact
     assert {r.perspective for r in persp} == set(dashboard.PERSPECTIVES)
+
+
+def test_reopened_after_fix_matches_brute_force(wh, frames):
+    fact, _, _ = frames
+    flagged = {}
+    for bug, part in fact.sort_values("vf").groupby("bug_id"):
+        seen_fixed = False
+        hit = False
+        for res in part["resolution_key"]:
+            if res == "reopened" and seen_fixed:
+                hit = True
+            if res in ("fixed", "resolved"):
+                seen_fixed = True
+        flagged[bug] = hit
+    cur = fact[fact["is_current"]]
+    exp = {}
+    for v, part in cur.groupby("product_version_id"):
+        exp[v] = (len(part), sum(flagged[b] for b in part["bug_id"]))
+    got = {r.version_id: (r.bugs_current, r.bugs_reopened_after_fix) for r in reports.reopened_after_fix_by_version(wh).collect()}
+    assert got == exp
