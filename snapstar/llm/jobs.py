@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapstar.llm import chat_format, line_frequency, pieces, secrets
+from snapstar.llm import chat_format, line_frequency, near_duplicates, pieces, repeats, secrets
 from snapstar.sources.landing import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -72,3 +72,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"),
         "round_trip",
     )
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed from each document because a 20-word window repeats, and the digest of those kept."""
+    kept = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate component of each document over 4-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4)
