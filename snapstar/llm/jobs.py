@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapstar.llm import chat_format, line_frequency, near_duplicates, pieces, repeats, secrets
+from snapstar.llm import chat_format, decontamination, line_frequency, near_duplicates, pieces, repeats, secrets
 from snapstar.sources.landing import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -83,3 +83,8 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of each document over 4-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def document_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of it that they cover."""
+    return decontamination.benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

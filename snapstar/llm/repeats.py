@@ -115,7 +115,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
                     names=["key", "start", "window"],
                 )
 
-    found = reliable_checkpoint(rows.mapInArrow(candidates, f"key {kind}, start int, window long"))
+    # Hashed once for each side of the join below: cheaper than keeping them on disk.
+    found = rows.mapInArrow(candidates, f"key {kind}, start int, window long")
     owners = found.groupBy("window").agg(F.min("key").alias("owner"), F.max("key").alias("last")).where("owner < last").select("window", "owner")
     later = found.join(owners, "window").where("key > owner").groupBy("key").agg(F.collect_set("start").alias("starts"))
 

@@ -71,12 +71,18 @@ class Words:
     start: np.ndarray
     end: np.ndarray
 
+    prefixes: tuple[np.ndarray, ...] = ()
+
     def of(self, i: int) -> np.ndarray:
         return self.hashes[self.first[i] : self.first[i + 1]]
 
 
-def hash_words(texts: Sequence[bytes], lower: bool = False) -> Words:
-    """Find and hash the words of UTF-8 texts; ``lower`` folds A-Z first."""
+def hash_words(texts: Sequence[bytes], lower: bool = False, prefixes: Sequence[int] = ()) -> Words:
+    """Find and hash the words of UTF-8 texts; ``lower`` folds A-Z first.
+
+    ``prefixes`` asks for the hashes of the words' first bytes, so many for each
+    item; a shorter word counts as its own prefix.
+    """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
     space = _SPACE[data]
@@ -88,10 +94,12 @@ def hash_words(texts: Sequence[bytes], lower: bool = False) -> Words:
     codes *= powers(_BASE, len(data))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)])
     inverse = powers(pow(_BASE, -1, 2**64), len(data))
-    hashes = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    inverse = inverse[start]
+    part = lambda stop: mix((sums[stop] - sums[start]) * inverse + (stop - start).astype(np.uint64))
+    hashes = part(end)
     first = np.searchsorted(start, offsets)
     shift = np.repeat(offsets[:-1], np.diff(first))
-    return Words(hashes, first, start - shift, end - shift)
+    return Words(hashes, first, start - shift, end - shift, tuple(part(np.minimum(end, start + n)) for n in prefixes))
 
 
 def chunks(texts: Sequence[str | None], most: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
