@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapstar.llm import chat_format, decontamination, line_frequency, near_duplicates, pieces, repeats, secrets
+from snapstar.llm import chat_format, decontamination, language_model, line_frequency, near_duplicates, pieces, repeats, secrets, toxicity
 from snapstar.sources.landing import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -88,3 +88,22 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of it that they cover."""
     return decontamination.benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def held_out(parts: int, key: str = "doc_id") -> F.Column:
+    """Whether a document is kept from learning: one in ``parts``, by the checksum of its id."""
+    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(parts)) == 2
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, learned from the labels of three quarters of them."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(documents, _table(spark, tables_dir, "labels").where(~held_out(4)))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out(4).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 likelihood of each document, learned from six sevenths of them."""
+    scored = language_model.score_documents(_table(spark, tables_dir, "documents"), ~held_out(7))
+    return scored.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
