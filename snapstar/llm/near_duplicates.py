@@ -128,20 +128,16 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     kind = classes.schema["class"].dataType.simpleString()
     nothing = documents.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
     links, tested, reached = nothing, nothing, nothing.toDF("id", "component")
+    members = members.select("*", F.col("id").alias("component"), F.lit(0).alias("used"), F.lit(0).alias("links"))
     while True:
-        degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count().withColumnRenamed("count", "links")
-        used = tested.select(F.col("a").alias("id")).distinct().withColumn("used", F.lit(1))
-        placed = members.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        ranked = placed.join(degree, "id", "left").join(used, "id", "left")
-        order = F.struct(F.coalesce("used", F.lit(0)), -F.coalesce("links", F.lit(0)), "id")
+        order = F.struct("used", -F.col("links"), "id")
         centres = (
-            ranked.groupBy("band")
-            .agg(F.min(F.struct(order.alias("order"), F.col("component"), F.col("n"))).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high")
+            members.groupBy("band")
+            .agg(F.min(F.struct(order.alias("order"), F.col("component"), F.col("n"))).alias("centre"))
             .select("band", F.col("centre.order.id").alias("a"), F.col("centre.component").alias("centre_component"), F.col("centre.n").alias("centre_n"))
         )
         pairs = (
-            placed.join(centres, "band")
+            members.join(centres, "band")
             .where(F.col("component") != F.col("centre_component"))
             .where(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
             .select("a", F.col("id").alias("b"), (F.col("n") + F.col("centre_n")).alias("both"))
@@ -149,17 +145,27 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             .join(tested, ["a", "b"], "left_anti")
         )
         common = F.size(F.array_intersect("left", "right"))
-        compared = (
+        compared = reliable_checkpoint(
             pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
             .select("a", "b", (100 * common >= percent * (F.col("both") - common)).alias("linked"))
         )
-        compared = reliable_checkpoint(compared)
         new = compared.where("linked").select("a", "b")
         if new.isEmpty():
             break
         links, tested = links.union(new), tested.union(compared.select("a", "b"))
         reached = components(links)
+        seen = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(0).alias("used"), F.lit(1).alias("links"))
+        centred = tested.select(F.col("a").alias("id"), F.lit(1).alias("used"), F.lit(0).alias("links"))
+        state = seen.union(centred).groupBy("id").agg(F.max("used").alias("used"), F.sum("links").cast("int").alias("links")).join(reached, "id", "left")
+        placed = reliable_checkpoint(
+            members.select("band", "id", "n").join(state, "id", "left").select(
+                "band", "id", "n", F.coalesce("component", "id").alias("component"), F.coalesce("used", F.lit(0)).alias("used"), F.coalesce("links", F.lit(0)).alias("links")
+            )
+        )
+        # Only buckets that still hold several components go on.
+        parted = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        members = reliable_checkpoint(placed.join(parted.select("band"), "band"))
 
     found = classes.select(*prints, "class").join(reached.withColumnRenamed("id", "class"), "class", "left")
     found = found.select(*prints, F.coalesce("component", "class").alias("component"))
