@@ -90,9 +90,9 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b``. Each round ties an id and all its
     neighbours to the smallest of them, so chains shorten quickly.
     """
-    edges, before = links.select("a", "b"), None
+    edges, before = links.select("a", "b").distinct(), None
     while True:
-        both = edges.union(edges.select("b", "a")).distinct()
+        both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         tied = both.join(least, "a")
         edges = reliable_checkpoint(tied.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b"))).distinct())
@@ -130,7 +130,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     links, tested, reached = nothing, nothing, nothing.toDF("id", "component")
     members = members.select("*", F.col("id").alias("component"), F.lit(0).alias("used"), F.lit(0).alias("links"))
     while True:
-        order = F.struct("used", -F.col("links"), "id")
+        # One centre for all at first; then each bucket draws its own among members with about as many links.
+        order = F.struct("used", (-F.floor(F.log2(F.col("links") + 1))).alias("links"), F.when(F.col("links") > 0, F.xxhash64("id", "band")).alias("draw"), "id")
         centres = (
             members.groupBy("band")
             .agg(F.min(F.struct(order.alias("order"), F.col("component"), F.col("n"))).alias("centre"))
