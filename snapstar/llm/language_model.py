@@ -31,8 +31,10 @@ CLASSES, MEMBERS, UNITS = 32, 32, 16
 OTHER = CLASSES * MEMBERS - 1
 #: Words whose counts are sent to the tasks (16 bytes each); the others are joined.
 FREQUENT_WORDS = 1 << 18
-ROUNDS, WINDOW, RATE = 4, 16, 0.01
-TRAINING_LANES, SCORING_LANES = 128, 256
+ROUNDS, WINDOW, RATE = 4, 16, 0.02
+TRAINING_LANES, SCORING_LANES = 192, 256
+#: In training a longer document is cut into parts of this many words, so that lanes end together.
+PART_WORDS = 2048
 #: Words held by a task at once, at least one document.
 MOST_WORDS = 4_000_000
 END = np.uint64(0x656E64)
@@ -239,7 +241,8 @@ def train_network(rows: DataFrame, vocabulary: Vocabulary, other: int, rounds: i
             top, weights = sent.value
             network, size = Network(weights), 0
             for _, _, group in _groups(batches, 0):
-                network.run(Lanes.pack([top.network_ids(words) for words in group], TRAINING_LANES), learn=True)
+                parts = [words[at : at + PART_WORDS] for words in group for at in range(0, len(words), PART_WORDS)]
+                network.run(Lanes.pack([top.network_ids(words) for words in parts], TRAINING_LANES), learn=True)
                 size += sum(map(len, group))
             if size:
                 values = np.concatenate([v.ravel() for v in network.weights.values()]).astype(np.float64)
