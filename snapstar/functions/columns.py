@@ -15,7 +15,7 @@ from snapstar.config import NA_TOKENS, UNKNOWN
 
 # Shapes that a date field may take: day, day and minutes, day and seconds,
 # with hours, minutes and seconds in range.
-_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?$"
+_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?\z"
 _DAY_IN_TEXT = r"(\d{4}-\d{2}-\d{2})"
 
 

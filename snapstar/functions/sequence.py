@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from snapstar.session import reliable_checkpoint
 
-# Up to this many rows are numbered with a per-group window.
-WINDOW_NUMBERING_ROWS = 1_000_000
-
 
 def _with_base(spans: DataFrame, group_cols: list[str], start_after: DataFrame | int) -> DataFrame:
     if isinstance(start_after, DataFrame):
@@ -36,7 +33,6 @@ def sequence_keys(
     order_cols: Sequence[str],
     group_col: str | None = None,
     start_after: DataFrame | int = 0,
-    window_rows: int = WINDOW_NUMBERING_ROWS,
 ) -> DataFrame:
     """Add ``key_col`` numbering the rows 1, 2, ... in ``order_cols`` order.
 
@@ -48,18 +44,6 @@ def sequence_keys(
     group_cols = [group_col] if group_col else []
     ordering = group_cols + list(order_cols)
     rows = reliable_checkpoint(df)
-    if rows.count() <= window_rows:
-        numbered = rows.withColumn(
-            "_seq_rank", F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols))
-        )
-        if group_cols:
-            bases = _with_base(numbered.select(*group_cols).distinct(), group_cols, start_after)
-            numbered = numbered.join(F.broadcast(bases), group_cols)
-        else:
-            numbered = _with_base(numbered, group_cols, start_after)
-        keyed = numbered.withColumn(key_col, (F.col("_seq_base") + F.col("_seq_rank")).cast("long"))
-        return reliable_checkpoint(keyed.drop("_seq_rank", "_seq_base"))
-
     tagged = (
         rows.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)

@@ -287,6 +287,10 @@ def created_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.created_over_time(_wh(spark, tables_dir))
 
 
+def created_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.created_by_week(_wh(spark, tables_dir))
+
+
 def created_vs_resolved_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.created_vs_resolved_trend(_wh(spark, tables_dir))
 

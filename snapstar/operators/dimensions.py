@@ -134,10 +134,3 @@ def os_dimension(os_members: DataFrame) -> DataFrame:
         [(0, UNKNOWN, UNKNOWN, UNKNOWN)], "os_id bigint, os_platform string, os_name string, os_version string"
     )
     return unknown.unionByName(os_members.select("os_id", *OS_PARTS))
-
-
-def with_lookup_hint(df: DataFrame, n_rows: int | None, broadcast_limit: int) -> DataFrame:
-    """Broadcast a lookup table whose row count is known and within the limit."""
-    if n_rows is not None and n_rows <= broadcast_limit:
-        return F.broadcast(df)
-    return df

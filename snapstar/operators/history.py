@@ -20,37 +20,30 @@ from pyspark.sql import functions as F
 
 from snapstar.config import FACT_COLUMNS, FACT_ROLES, OS_PARTS
 from snapstar.functions.columns import date_key, date_key_or_zero, key_to_date, match_key
-from snapstar.operators.dimensions import with_lookup_hint
 
 
 def attach_keys(
     rows: DataFrame,
     name_members: DataFrame,
     os_members: DataFrame,
-    member_counts: dict[str, int] | None = None,
-    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """Resolve every role of the rows to its dimension key; a miss or 'unknown' gives 0.
 
     ``name_members`` holds (dimension, match_key, member_id); ``os_members``
-    holds the three part keys and ``os_id``. Lookups whose size is known and
-    within ``broadcast_limit`` rows are broadcast; larger ones shuffle.
+    holds the three part keys and ``os_id``. Spark broadcasts the lookups
+    that are small in bytes; for the others it shuffles.
     """
-    counts = member_counts or {}
     out = rows
     for role, (family, column) in FACT_ROLES.items():
         lookup = name_members.where(F.col("dimension") == family).select(
             F.col("match_key").alias(f"_{role}_key"), F.col("member_id").alias(f"_{role}_member")
         )
-        lookup = with_lookup_hint(lookup, counts.get(family), broadcast_limit)
         out = out.withColumn(f"_{role}_key", match_key(column)).join(lookup, f"_{role}_key", "left")
         out = out.withColumn(f"{role}_id", F.coalesce(F.col(f"_{role}_member"), F.lit(0)).cast("long")).drop(
             f"_{role}_key", f"_{role}_member"
         )
     part_keys = [f"{c}_key" for c in OS_PARTS]
-    os_lookup = with_lookup_hint(
-        os_members.select(*part_keys, F.col("os_id").alias("_os_member")), counts.get("os"), broadcast_limit
-    )
+    os_lookup = os_members.select(*part_keys, F.col("os_id").alias("_os_member"))
     for c in OS_PARTS:
         out = out.withColumn(f"{c}_key", match_key(c))
     out = out.join(os_lookup, part_keys, "left")

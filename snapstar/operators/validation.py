@@ -59,12 +59,17 @@ def quarantined_groups(report: DataFrame) -> DataFrame:
 
 
 def kept_rows(staged: DataFrame, report: DataFrame) -> DataFrame:
-    """Staged rows outside every quarantined group."""
-    return staged.join(quarantined_groups(report), list(GROUP_KEY), "left_anti").select(*STAGED_COLUMNS)
+    """Dated staged rows outside every quarantined group."""
+    return staged.where("snapshot_date is not null").join(quarantined_groups(report), list(GROUP_KEY), "left_anti").select(*STAGED_COLUMNS)
+
+
+def undated_rows(staged: DataFrame) -> DataFrame:
+    """Staged rows from files without a day in their name; they fit nowhere in the history."""
+    return staged.where("snapshot_date is null").withColumn("rules", F.array(F.lit("no_snapshot_day")))
 
 
 def rejected_rows(staged: DataFrame, report: DataFrame) -> DataFrame:
-    """Staged rows of quarantined groups, with the rules each group broke."""
+    """Dated staged rows of quarantined groups, with the rules each group broke."""
     rules = report.groupBy(*GROUP_KEY).agg(F.array_sort(F.collect_set("rule")).alias("rules"))
     return staged.join(rules, list(GROUP_KEY), "inner")
 

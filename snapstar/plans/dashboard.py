@@ -1,7 +1,7 @@
 """The report pages, their perspectives and the model's two unnamed measures.
 
 The dashboard answers fourteen questions on five pages. ``dashboard_pages``
-returns every visual's values as one long table (page, question, visual,
+returns every visual's values as one long table (page, report, visual,
 label, measure, value), so a reporting tool can draw all pages from one
 result; ``year`` applies the pages' submission-year filter. The reports of
 each visual are the same functions the rest of the library offers.
@@ -28,15 +28,15 @@ PAGES = (
     "Environment & reproducibility",
 )
 
-LONG_SCHEMA = ("page", "question", "visual", "label", "measure", "value")
+LONG_SCHEMA = ("page", "report", "visual", "label", "measure", "value")
 
 
-def _long(df: DataFrame, page: str, question: str, visual: str, label: F.Column, measures: list[str]) -> DataFrame:
-    """Unpivot a report into (page, question, visual, label, measure, value) rows."""
+def _long(df: DataFrame, page: str, report: str, visual: str, label: F.Column, measures: list[str]) -> DataFrame:
+    """Unpivot a report into (page, report, visual, label, measure, value) rows."""
     pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
     return df.select(label.cast("string").alias("label"), F.explode(pairs).alias("p")).select(
         F.lit(page).alias("page"),
-        F.lit(question).alias("question"),
+        F.lit(report).alias("report"),
         F.lit(visual).alias("visual"),
         "label",
         F.col("p.measure").alias("measure"),
@@ -57,22 +57,22 @@ def dashboard_pages(wh: Warehouse, year: int | None = None) -> DataFrame:
     month = F.format_string("%04d-%02d", F.col("year"), F.col("month"))
     total = F.lit("all")
     parts = [
-        _long(r.created_over_time(w), PAGES[0], "How many bugs have been created over time?", "line", month, ["bugs_created", "bugs_created_to_date"]),
-        _long(m.open_today(w), PAGES[0], "How many bugs are still open today?", "card", total, ["bugs_open", "bugs_current", "open_share"]),
-        _long(r.bugs_by_version(w), PAGES[1], "Which versions generate the most bugs?", "bar", F.col("version_name"), ["bugs_created", "rank"]),
-        _long(r.fixed_by_version(w), PAGES[1], "Which versions contain the most corrected bugs?", "bar", F.col("version_name"), ["bugs_fixed", "fixed_in_version"]),
-        _long(r.correction_rate_by_version(w), PAGES[1], "What is the bug correction rate per version?", "bar", F.col("version_name"), ["correction_rate"]),
-        _long(r.assigned_by_developer(w), PAGES[2], "How many bugs are assigned to each developer?", "bar", F.col("user_name"), ["bugs_assigned", "bugs_open"]),
-        _long(r.resolved_by_developer(w), PAGES[2], "Which developers resolve the most bugs?", "bar", F.col("user_name"), ["bugs_resolved", "rank"]),
-        _long(r.resolution_time_by_developer(w), PAGES[2], "What is the average resolution time per developer?", "bar", F.col("user_name"), ["avg_resolution_days"]),
-        _long(m.top_developer(w), PAGES[2], "Who is the top developer?", "card", F.col("summary"), ["bugs", "mean_days"]),
-        _long(r.bugs_by_category(w), PAGES[3], "Which categories generate the most bugs?", "bar", F.col("category_name"), ["bugs_created", "share"]),
-        _long(r.open_vs_fixed_by_category(w), PAGES[3], "Which categories have the highest ratio of open to fixed bugs?", "bar", F.col("category_name"), ["bugs_open", "bugs_fixed", "open_fixed_ratio"]),
-        _long(r.severity_by_category(w), PAGES[3], "What are the most common severities per category?", "matrix",
+        _long(r.created_over_time(w), PAGES[0], "created_over_time", "line", month, ["bugs_created", "bugs_created_to_date"]),
+        _long(m.open_today(w), PAGES[0], "open_today", "card", total, ["bugs_open", "bugs_current", "open_share"]),
+        _long(r.bugs_by_version(w), PAGES[1], "bugs_by_version", "bar", F.col("version_name"), ["bugs_created", "rank"]),
+        _long(r.fixed_by_version(w), PAGES[1], "fixed_by_version", "bar", F.col("version_name"), ["bugs_fixed", "fixed_in_version"]),
+        _long(r.correction_rate_by_version(w), PAGES[1], "correction_rate_by_version", "bar", F.col("version_name"), ["correction_rate"]),
+        _long(r.assigned_by_developer(w), PAGES[2], "assigned_by_developer", "bar", F.col("user_name"), ["bugs_assigned", "bugs_open"]),
+        _long(r.resolved_by_developer(w), PAGES[2], "resolved_by_developer", "bar", F.col("user_name"), ["bugs_resolved", "rank"]),
+        _long(r.resolution_time_by_developer(w), PAGES[2], "resolution_time_by_developer", "bar", F.col("user_name"), ["avg_resolution_days"]),
+        _long(m.top_developer(w), PAGES[2], "top_developer", "card", F.col("summary"), ["bugs", "mean_days"]),
+        _long(r.bugs_by_category(w), PAGES[3], "bugs_by_category", "bar", F.col("category_name"), ["bugs_created", "share"]),
+        _long(r.open_vs_fixed_by_category(w), PAGES[3], "open_vs_fixed_by_category", "bar", F.col("category_name"), ["bugs_open", "bugs_fixed", "open_fixed_ratio"]),
+        _long(r.severity_by_category(w), PAGES[3], "severity_by_category", "matrix",
               F.concat_ws(" / ", "category_name", "severity_name"), ["bugs", "share", "rank"]),
-        _long(r.bugs_by_os(w), PAGES[4], "Which operating systems generate the most bug reports?", "bar", F.col("os_name"), ["bugs", "rank"]),
-        _long(r.bugs_by_os_family(w), PAGES[4], "Are some OS families more error-prone?", "pie", F.col("family"), ["bugs", "share"]),
-        _long(m.always_reproducible_share(w), PAGES[4], "What percentage of bugs are always reproducible?", "card", total, ["always_reproducible", "bugs_current", "always_ratio"]),
+        _long(r.bugs_by_os(w), PAGES[4], "bugs_by_os", "bar", F.col("os_name"), ["bugs", "rank"]),
+        _long(r.bugs_by_os_family(w), PAGES[4], "bugs_by_os_family", "pie", F.col("family"), ["bugs", "share"]),
+        _long(m.always_reproducible_share(w), PAGES[4], "always_reproducible_share", "card", total, ["always_reproducible", "bugs_current", "always_ratio"]),
     ]
     out = parts[0]
     for p in parts[1:]:

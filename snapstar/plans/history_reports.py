@@ -22,17 +22,10 @@ from snapstar.operators.history import interval_bounds, rows_valid_on
 from snapstar.plans.measures import assigned, is_fixed, is_resolved, labeled
 from snapstar.plans.warehouse import Warehouse
 
-# Snapshot days are a short list (one per weekly export); beyond this many the
-# calendar is not a snapshot calendar and collecting it would be a mistake.
-MAX_SNAPSHOT_DAYS = 100_000
-
-
 def snapshot_days(wh: Warehouse) -> list[datetime.date]:
     """Distinct snapshot days of the cleaned rows, ascending (a short list)."""
     days = wh.staged.select("snapshot_date").where(F.col("snapshot_date").isNotNull()).distinct()
-    rows = days.limit(MAX_SNAPSHOT_DAYS + 1).collect()
-    if len(rows) > MAX_SNAPSHOT_DAYS:
-        raise ValueError("too many distinct snapshot days for a snapshot calendar")
+    rows = days.collect()
     return sorted(r[0] for r in rows)
 
 
@@ -99,15 +92,11 @@ def history_interval_check(wh: Warehouse) -> DataFrame:
         F.min("valid_from").alias("first_valid_from"),
         F.max("valid_from").alias("last_valid_from"),
         count_where(F.col("_gap")).alias("gaps"),
-        F.collect_list(F.struct("valid_from", "valid_to")).alias("_iv"),
-    )
-    overlaps = F.aggregate(
-        F.col("_iv"),
-        F.lit(0),
-        lambda acc, x: acc + F.size(
-            F.filter(F.col("_iv"), lambda y: (y["valid_from"] > x["valid_from"]) & (x["valid_to"].isNull() | (y["valid_from"] <= x["valid_to"])))
-        ),
+        F.sort_array(F.collect_list(F.struct("valid_from", "valid_to"))).alias("_iv"),
     )
+    # Later intervals of the sorted list that begin before this one ends.
+    inside = lambda x, i: F.size(F.filter("_iv", lambda y, j: (j > i) & (x["valid_to"].isNull() | (y["valid_from"] <= x["valid_to"]))))
+    overlaps = F.aggregate(F.transform("_iv", inside), F.lit(0), lambda total, n: total + n)
     return per.select(
         "bug_id",
         F.col("versions").cast("long"),

@@ -320,5 +320,5 @@ def with_rank(df: DataFrame, col: str, rank_col: str = "rank") -> DataFrame:
 
 def with_share(df: DataFrame, col: str, share_col: str = "share") -> DataFrame:
     """Add ``share_col`` = ``col`` / its total over all rows (0 when the total is 0)."""
-    total = df.agg(F.sum(col)).first()[0] or 0
-    return df.withColumn(share_col, safe_divide(F.col(col), F.lit(total)))
+    total = df.agg(F.coalesce(F.sum(col), F.lit(0)).alias("_total"))  # one row
+    return df.crossJoin(total).withColumn(share_col, safe_divide(F.col(col), F.col("_total"))).drop("_total")

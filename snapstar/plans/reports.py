@@ -454,6 +454,20 @@ def created_over_time(wh: Warehouse) -> DataFrame:
     return per.select("year", "month", *_longs("bugs_created"), F.sum("bugs_created").over(running).cast("long").alias("bugs_created_to_date"))
 
 
+def created_by_week(wh: Warehouse) -> DataFrame:
+    """Current bugs per ISO week of submission, with the running total; unknown days count as 1900-01-01."""
+    day = F.coalesce(key_to_date("date_submitted_id"), F.lit("1900-01-01").cast("date"))
+    weeks = wh.fact.where(current()).groupBy(F.trunc(day, "week").alias("week_start")).agg(F.count(F.lit(1)).alias("bugs_created"))
+    running = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    return weeks.select(
+        F.extract(F.lit("YEAROFWEEK"), "week_start").cast("int").alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"),
+        "week_start",
+        *_longs("bugs_created"),
+        F.sum("bugs_created").over(running).cast("long").alias("bugs_created_to_date"),
+    )
+
+
 def created_vs_resolved_trend(wh: Warehouse) -> DataFrame:
     """Per month: bugs created by submission date beside closed bugs by update date."""
     f = labeled(wh, ["resolution"])

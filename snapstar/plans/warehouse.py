@@ -27,16 +27,14 @@ from snapstar.operators.dimensions import (
     os_dimension,
     os_member_candidates,
     unknown_calendar_row,
-    with_lookup_hint,
+   
 )
 from snapstar.operators.history import attach_keys, history_rows
 from snapstar.operators.staging import stage_snapshot_rows
 from snapstar.operators.validation import kept_rows, validation_report
 from snapstar.session import reliable_checkpoint
-from snapstar.sources.landing import read_dump_rows, spread_narrow_input, table_path
+from snapstar.sources.landing import read_dump_rows, table_path
 
-# Lookup tables up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 2_000_000
 
 # Key and name columns of each dimension table.
 DIMENSION_COLUMNS = {
@@ -91,7 +89,6 @@ class Warehouse:
     def lookup(self, family: str, role: str, with_key: bool = True) -> DataFrame:
         """A role view of a dimension: (``<role>_id``, ``<role>_name`` [, ``<role>_key``]).
 
-        The view is broadcast when the dimension's size is known and small.
         """
         id_col, name_col = DIMENSION_COLUMNS[family]
         dim = self.dimension(family).select(
@@ -99,14 +96,14 @@ class Warehouse:
         )
         if with_key:
             dim = dim.withColumn(f"{role}_key", match_key(f"{role}_name"))
-        return with_lookup_hint(dim, self.member_counts.get(family), BROADCAST_ROWS)
+        return dim
 
     def os_lookup(self) -> DataFrame:
         """The OS dimension with match keys of its three parts."""
         dim = self.dim_os()
         for c in ("os_platform", "os_name", "os_version"):
             dim = dim.withColumn(f"{c}_key", match_key(c))
-        return with_lookup_hint(dim, self.member_counts.get("os"), BROADCAST_ROWS)
+        return dim
 
 
 def member_counts(name_members: DataFrame, os_members: DataFrame) -> dict[str, int]:
@@ -116,7 +113,7 @@ def member_counts(name_members: DataFrame, os_members: DataFrame) -> dict[str, i
     return counts
 
 
-def build_warehouse(raw: DataFrame, broadcast_rows: int = BROADCAST_ROWS, materialize_fact: bool = True) -> Warehouse:
+def build_warehouse(raw: DataFrame, materialize_fact: bool = True) -> Warehouse:
     """Build every warehouse table from raw export lines (``bug_dump_rows`` shape).
 
     The cleaned rows, the kept rows and (with ``materialize_fact``) the fact
@@ -125,14 +122,14 @@ def build_warehouse(raw: DataFrame, broadcast_rows: int = BROADCAST_ROWS, materi
     joining again.
     """
     spark = raw.sparkSession
-    staged = reliable_checkpoint(stage_snapshot_rows(spread_narrow_input(raw)))
+    staged = reliable_checkpoint(stage_snapshot_rows(raw))
     report = reliable_checkpoint(validation_report(staged))
     kept = reliable_checkpoint(kept_rows(staged, report))
     names = new_name_members(name_member_candidates(kept), None)
     oses = new_os_members(os_member_candidates(kept), None)
     counts = member_counts(names, oses)
     calendar = unknown_calendar_row(spark).unionByName(calendar_rows(calendar_days(kept)))
-    keyed = attach_keys(kept, names, oses, counts, broadcast_rows)
+    keyed = attach_keys(kept, names, oses)
     fact = history_rows(keyed)
     if materialize_fact:
         fact = reliable_checkpoint(fact)

@@ -20,19 +20,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the session has cores.
-
-    A small file with one row group is read by one task, which would then
-    clean every line alone. Inputs with at least as many partitions as cores,
-    as any large input has, are returned unchanged, so no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_dump_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export lines of the ``bug_dump_rows`` table."""
     return spark.read.parquet(table_path(tables_dir, "bug_dump_rows")).select(*RAW_COLUMNS)

@@ -6,6 +6,7 @@ invented and some are deliberately malformed.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
 
 import pytest
@@ -15,7 +16,7 @@ from snapstar.config import TEXT_COLUMNS
 from snapstar.functions.columns import parse_timestamp_ntz
 from snapstar.functions.sequence import sequence_keys
 from snapstar.operators.history import apply_snapshot, attach_keys, history_rows
-from snapstar.plans import measures, reports
+from snapstar.plans import history_reports, measures, reports
 from snapstar.plans.warehouse import build_warehouse
 from snapstar.sources.landing import RAW_COLUMNS
 
@@ -164,27 +165,38 @@ def test_os_family_rules(spark):
     assert got == {"windows": 1, "macos": 1, "linux": 2, "other": 1, "unknown": 1}
 
 
-def test_sequence_keys_large_path_matches_window_path(spark):
-    df = spark.range(0, 500).select(
-        (F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 7 % 500).alias("k"), F.lit(1).alias("x")
-    )
-    small = sequence_keys(df, "key", ["k"], group_col="g", window_rows=10**6)
-    large = sequence_keys(df, "key", ["k"], group_col="g", window_rows=0)
-    a = sorted((r.g, r.k, r.key) for r in small.collect())
-    b = sorted((r.g, r.k, r.key) for r in large.collect())
-    assert a == b
+def test_sequence_keys_count_within_each_group(spark):
+    df = spark.range(0, 500).select((F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 7 % 500).alias("k"))
+    rows = sorted((r.g, r.k, r.key) for r in sequence_keys(df, "key", ["k"], group_col="g").collect())
     for g in "012":
-        keys = sorted(key for gg, _, key in a if gg == g)
+        keys = [key for group, _, key in rows if group == g]
         assert keys == list(range(1, len(keys) + 1))
 
 
+def test_weeks_follow_iso_years(spark):
+    name = "tracker-dump-2025-10-06-s0.csv"
+    days = ["2024-12-29", "2024-12-30", "2025-01-05", "2025-01-06", "2025-01-05\n"]
+    wh = build_warehouse(raw_frame(spark, [line(i, name, date_submitted=d) for i, d in enumerate(days)]))
+    got = [(r.iso_year, r.iso_week, r.bugs_created, r.bugs_created_to_date) for r in reports.created_by_week(wh).orderBy("week_start").collect()]
+    # The day with a line break is no date, so its bug counts for the first week of 1900.
+    assert got == [(1900, 1, 1, 1), (2024, 52, 1, 2), (2025, 1, 2, 4), (2025, 2, 1, 5)]
+
+
+def test_rows_without_a_day_stay_out_and_doubled_history_overlaps(spark):
+    name = "tracker-dump-2025-10-06-s0.csv"
+    wh = build_warehouse(raw_frame(spark, [line(1, name), line(2, "tracker-dump.csv"), line(2, "tracker-dump.csv", status="closed")]))
+    assert [r.bug_id for r in wh.fact.collect()] == [1]
+    doubled = dataclasses.replace(wh, fact=wh.fact.union(wh.fact))
+    assert [r.overlaps for r in history_reports.history_interval_check(doubled).collect()] == [1]
+
+
 def test_folding_snapshots_equals_backfill(spark):
     days = ["2025-10-06", "2025-10-13", "2025-10-20"]
     rows = [line(1, f"tracker-dump-{days[0]}-s0.csv"), line(1, f"tracker-dump-{days[1]}-s0.csv", status="resolved"),
             line(2, f"tracker-dump-{days[0]}-s0.csv"), line(2, f"tracker-dump-{days[2]}-s0.csv"),
             line(3, f"tracker-dump-{days[1]}-s0.csv"), line(1, f"tracker-dump-{days[2]}-s0.csv", resolution="fixed")]
     wh = build_warehouse(raw_frame(spark, rows))
-    keyed = attach_keys(wh.kept, wh.name_members, wh.os_members, wh.member_counts)
+    keyed = attach_keys(wh.kept, wh.name_members, wh.os_members)
     by_day = [keyed.where(F.col("snapshot_date") == F.lit(d).cast("date")) for d in days]
     folded = history_rows(by_day[0])
     for day_rows in by_day[1:]:
