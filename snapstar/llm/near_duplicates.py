@@ -6,9 +6,9 @@ a fixed random order of its own (optimal densification). Bands of the signature
 form buckets.
 
 A bucket never gives all its pairs. Its members are compared with one centre, on
-their full shingle sets. Where that leaves a bucket in several components, the
-member with the most links so far becomes the next centre, until a round finds
-nothing new; so documents that resemble a common original but not each other
+their full shingle sets. Where that leaves a bucket in several components, members
+with the most links so far become the next centres, until a round finds nothing
+new; so documents that resemble a common original but not each other
 still meet through it.
 """
 
@@ -25,6 +25,8 @@ from snapstar.llm.words import chunks, hash_words, mix, window_hashes
 from snapstar.session import reliable_checkpoint
 
 BINS, BAND = 128, 4
+#: Centres that a bucket draws at once after the first round.
+LATER_CENTRES = 4
 _ORDERS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 _SALT = np.arange(1, BINS // BAND + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,18 +90,18 @@ def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each linked id reaches.
 
     ``links`` has columns ``a`` and ``b``. Each round ties an id and all its
-    neighbours to the smallest of them, so chains shorten quickly.
+    neighbours to the smallest of them, so chains shorten quickly. Once every id
+    has one tie only, neighbours agree on the smallest, and so do all they reach.
     """
-    edges, before = links.select("a", "b").distinct(), None
+    edges = links.select("a", "b")
+    ids = edges.select(F.explode(F.array("a", "b"))).distinct().count()
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         tied = both.join(least, "a")
         edges = reliable_checkpoint(tied.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b"))).distinct())
-        state = edges.select(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
-        before = state
+        if edges.count() == ids:
+            return edges.toDF("id", "component")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -127,13 +129,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     kind = classes.schema["class"].dataType.simpleString()
     nothing = documents.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
-    links, tested, reached = nothing, nothing, nothing.toDF("id", "component")
+    tested, reached = nothing.withColumn("linked", F.lit(True)), nothing.toDF("id", "component")
     members = members.select("*", F.col("id").alias("component"), F.lit(0).alias("used"), F.lit(0).alias("links"))
+    drawn = 1
     while True:
-        # One centre for all at first; then each bucket draws its own among members with about as many links.
+        # One centre for all at first; then each bucket draws some of its own among members with about as many links.
         order = F.struct("used", (-F.floor(F.log2(F.col("links") + 1))).alias("links"), F.when(F.col("links") > 0, F.xxhash64("id", "band")).alias("draw"), "id")
         centres = (
-            members.groupBy("band")
+            members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(drawn)))
             .agg(F.min(F.struct(order.alias("order"), F.col("component"), F.col("n"))).alias("centre"))
             .select("band", F.col("centre.order.id").alias("a"), F.col("centre.component").alias("centre_component"), F.col("centre.n").alias("centre_n"))
         )
@@ -141,7 +144,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             members.join(centres, "band")
             .where(F.col("component") != F.col("centre_component"))
             .where(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
-            .select("a", F.col("id").alias("b"), (F.col("n") + F.col("centre_n")).alias("both"))
+            .select("a", F.col("id").alias("b"), "centre_component", "component", (F.col("n") + F.col("centre_n")).alias("both"))
             .distinct()
             .join(tested, ["a", "b"], "left_anti")
         )
@@ -149,20 +152,25 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         compared = reliable_checkpoint(
             pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
-            .select("a", "b", (100 * common >= percent * (F.col("both") - common)).alias("linked"))
+            .select("a", "b", "centre_component", "component", (100 * common >= percent * (F.col("both") - common)).alias("linked"))
         )
-        new = compared.where("linked").select("a", "b")
+        new = compared.where("linked").select(F.col("centre_component").alias("a"), F.col("component").alias("b"))
         if new.isEmpty():
             break
-        links, tested = links.union(new), tested.union(compared.select("a", "b"))
-        reached = components(links)
-        seen = links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(0).alias("used"), F.lit(1).alias("links"))
-        centred = tested.select(F.col("a").alias("id"), F.lit(1).alias("used"), F.lit(0).alias("links"))
-        state = seen.union(centred).groupBy("id").agg(F.max("used").alias("used"), F.sum("links").cast("int").alias("links")).join(reached, "id", "left")
+        drawn = LATER_CENTRES
+        # Links join whole components, so later rounds have few of them to merge.
+        merged = components(new).toDF("component", "merged")
+        into = F.coalesce("merged", "component").alias("component")
+        first_met = merged.toDF("id", "component")
+        reached = reached.join(merged, "component", "left").select("id", into).union(first_met).distinct()
+        tested = tested.union(compared.select("a", "b", "linked"))
+        part = lambda name, used: F.struct(F.col(name).alias("id"), F.lit(used).alias("used"), F.col("linked").cast("int").alias("links"))
+        state = tested.select(F.inline(F.array(part("a", 1), part("b", 0)))).groupBy("id").agg(F.max("used").alias("used"), F.sum("links").cast("int").alias("links"))
         placed = reliable_checkpoint(
-            members.select("band", "id", "n").join(state, "id", "left").select(
-                "band", "id", "n", F.coalesce("component", "id").alias("component"), F.coalesce("used", F.lit(0)).alias("used"), F.coalesce("links", F.lit(0)).alias("links")
-            )
+            members.select("band", "id", "n", "component")
+            .join(merged, "component", "left")
+            .join(state, "id", "left")
+            .select("band", "id", "n", into, F.coalesce("used", F.lit(0)).alias("used"), F.coalesce("links", F.lit(0)).alias("links"))
         )
         # Only buckets that still hold several components go on.
         parted = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
