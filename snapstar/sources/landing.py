@@ -60,15 +60,16 @@ def bind_csv_headers(lines: DataFrame, positions: list[str]) -> DataFrame:
     tagged = lines.withColumn("_fields", fields).withColumn("_is_header", is_header)
     # One header row per file: bounded by the number of files.
     headers = tagged.where("_is_header").groupBy("file_name").agg(F.first("_fields").alias("_header"))
-    body = tagged.where(~F.col("_is_header")).join(headers, "file_name", "left")
+    # Header lines are checked with the others, so a file with nothing else fails too.
+    body = tagged.join(headers, "file_name", "left")
     present = F.filter(F.col("_header"), lambda h: h.isNotNull())
     missing = F.filter(F.array(*[F.lit(h) for h in names]), lambda h: ~F.array_contains(present, h))
     checked = body.withColumn(
-        "_ok",
+        "_is_line",
         F.when(F.col("_header").isNull(), F.raise_error(F.concat(F.lit("export file without header: "), F.col("file_name"))))
         .when(F.size(missing) > 0,
               F.raise_error(F.concat(F.lit("export header lacks "), F.array_join(missing, ", "), F.lit(" in "), F.col("file_name"))))
-        .otherwise(F.lit(True)),
+        .otherwise(~F.col("_is_header")),
     )
     by_name = F.map_from_arrays(
         F.filter(F.col("_header"), lambda h: h.isNotNull()),
@@ -77,7 +78,7 @@ def bind_csv_headers(lines: DataFrame, positions: list[str]) -> DataFrame:
     checked = checked.withColumn("_by_name", by_name)
     out = [F.col("_by_name")["Id"].cast("long").alias("bug_id"), "file_name", "file_modified"]
     out += [F.col("_by_name")[h].alias(c) for h, c in CSV_HEADERS.items() if c != "bug_id"]
-    return checked.where(F.col("_ok")).select(*out).select(*RAW_COLUMNS)
+    return checked.where(F.col("_is_line")).select(*out).select(*RAW_COLUMNS)
 
 
 def discover_new_exports(listing: DataFrame, held: DataFrame, token: str = "tracker-dump") -> DataFrame:

@@ -12,13 +12,13 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from snapstar.config import TEXT_COLUMNS
+from snapstar.config import CSV_HEADERS, TEXT_COLUMNS
 from snapstar.functions.columns import parse_timestamp_ntz
 from snapstar.functions.sequence import sequence_keys
 from snapstar.operators.history import apply_snapshot, attach_keys, history_rows
 from snapstar.plans import history_reports, measures, reports
 from snapstar.plans.warehouse import build_warehouse
-from snapstar.sources.landing import RAW_COLUMNS
+from snapstar.sources.landing import RAW_COLUMNS, read_export_csv
 
 RAW_SCHEMA = ", ".join(
     ["bug_id bigint", "file_name string", "file_modified timestamp_ntz"]
@@ -204,3 +204,13 @@ def test_folding_snapshots_equals_backfill(spark):
     assert sorted(folded.collect()) == sorted(wh.fact.collect())
     with pytest.raises(ValueError):
         apply_snapshot(folded, by_day[0])
+
+
+def test_a_file_with_only_a_header_is_checked_too(spark, tmp_path):
+    names = list(CSV_HEADERS)
+    whole, short = tmp_path / "whole.csv", tmp_path / "short.csv"
+    whole.write_text(",".join(names) + "\n")
+    short.write_text(",".join(n for n in names if n != "Summary") + "\n")
+    assert read_export_csv(spark, str(whole)).collect() == []
+    with pytest.raises(Exception, match="lacks Summary"):
+        read_export_csv(spark, str(short)).collect()
