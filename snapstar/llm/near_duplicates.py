@@ -5,11 +5,11 @@ of every bin as its signature. An empty bin borrows from a bin that is chosen by
 a fixed random order of its own (optimal densification). Bands of the signature
 form buckets.
 
-A bucket never gives all its pairs. Its members are compared with one centre, on
-their full shingle sets. Where that leaves a bucket in several components, members
-with the most links so far become the next centres, until a round finds nothing
-new; so documents that resemble a common original but not each other
-still meet through it.
+The members of a bucket are compared with one centre, on their full shingle sets.
+The centre then leaves the bucket. Where the others are still in several components,
+those with the most links so far become the next centres, until the rest is one
+component. So copies of one original need few comparisons, and no pair of a bucket
+is left out unless its documents are linked already.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from snapstar.llm.words import chunks, hash_words, mix, window_hashes
 from snapstar.session import reliable_checkpoint
 
 BINS, BAND = 128, 4
-#: Centres that a bucket draws at once after the first round.
-LATER_CENTRES = 4
+#: Centres that a bucket draws at once in the second round; each later one doubles them, up to the most.
+LATER_CENTRES, MOST_CENTRES = 4, 64
 _ORDERS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 _SALT = np.arange(1, BINS // BAND + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -129,22 +129,24 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     kind = classes.schema["class"].dataType.simpleString()
     nothing = documents.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
-    tested, reached = nothing.withColumn("linked", F.lit(True)), nothing.toDF("id", "component")
-    members = members.select("*", F.col("id").alias("component"), F.lit(0).alias("used"), F.lit(0).alias("links"))
+    tested, reached = nothing, nothing.toDF("id", "component")
+    members = members.select("band", "id", "n", F.col("id").alias("component"), F.lit(0).cast("long").alias("links"))
     drawn = 1
-    while True:
+    while not members.isEmpty():
         # One centre for all at first; then each bucket draws some of its own among members with about as many links.
-        order = F.struct("used", (-F.floor(F.log2(F.col("links") + 1))).alias("links"), F.when(F.col("links") > 0, F.xxhash64("id", "band")).alias("draw"), "id")
+        order = F.struct((-F.floor(F.log2(F.col("links") + 1))).alias("links"), F.when(F.col("links") > 0, F.xxhash64("id", "band")).alias("draw"), "id")
         centres = (
             members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(drawn)))
             .agg(F.min(F.struct(order.alias("order"), F.col("component"), F.col("n"))).alias("centre"))
-            .select("band", F.col("centre.order.id").alias("a"), F.col("centre.component").alias("centre_component"), F.col("centre.n").alias("centre_n"))
+            .select("band", F.col("centre.order.id").alias("centre"), F.col("centre.component").alias("centre_component"), F.col("centre.n").alias("centre_n"))
         )
+        ends = F.struct(F.col("centre").alias("id"), F.col("centre_component").alias("component")), F.struct("id", "component")
         pairs = (
             members.join(centres, "band")
             .where(F.col("component") != F.col("centre_component"))
             .where(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
-            .select("a", F.col("id").alias("b"), "centre_component", "component", (F.col("n") + F.col("centre_n")).alias("both"))
+            .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"), (F.col("n") + F.col("centre_n")).alias("both"))
+            .select(F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("low.component").alias("a_component"), F.col("high.component").alias("b_component"), "both")
             .distinct()
             .join(tested, ["a", "b"], "left_anti")
         )
@@ -152,29 +154,24 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         compared = reliable_checkpoint(
             pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
-            .select("a", "b", "centre_component", "component", (100 * common >= percent * (F.col("both") - common)).alias("linked"))
-        )
-        new = compared.where("linked").select(F.col("centre_component").alias("a"), F.col("component").alias("b"))
-        if new.isEmpty():
-            break
-        drawn = LATER_CENTRES
-        # Links join whole components, so later rounds have few of them to merge.
-        merged = components(new).toDF("component", "merged")
-        into = F.coalesce("merged", "component").alias("component")
-        first_met = merged.toDF("id", "component")
-        reached = reached.join(merged, "component", "left").select("id", into).union(first_met).distinct()
-        tested = tested.union(compared.select("a", "b", "linked"))
-        part = lambda name, used: F.struct(F.col(name).alias("id"), F.lit(used).alias("used"), F.col("linked").cast("int").alias("links"))
-        state = tested.select(F.inline(F.array(part("a", 1), part("b", 0)))).groupBy("id").agg(F.max("used").alias("used"), F.sum("links").cast("int").alias("links"))
-        placed = reliable_checkpoint(
-            members.select("band", "id", "n", "component")
-            .join(merged, "component", "left")
-            .join(state, "id", "left")
-            .select("band", "id", "n", into, F.coalesce("used", F.lit(0)).alias("used"), F.coalesce("links", F.lit(0)).alias("links"))
+            .select("a", "b", "a_component", "b_component", (100 * common >= percent * (F.col("both") - common)).alias("linked"))
         )
+        tested = tested.union(compared.select("a", "b"))
+        # A centre has met all members of its bucket, whether or not a pair was left to compare.
+        rest = members.join(centres.select("band", F.col("centre").alias("id")), ["band", "id"], "left_anti")
+        new = compared.where("linked")
+        if not new.isEmpty():
+            # Links join whole components, so later rounds have few of them to merge.
+            merged = components(new.select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))).toDF("component", "merged")
+            into = F.coalesce("merged", "component").alias("component")
+            reached = reliable_checkpoint(reached.join(merged, "component", "left").select("id", into).union(merged.toDF("id", "component")).distinct())
+            more = new.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("more"))
+            rest = rest.join(merged, "component", "left").join(more, "id", "left").select("band", "id", "n", into, (F.col("links") + F.coalesce("more", F.lit(0))).alias("links"))
+        rest = reliable_checkpoint(rest)
         # Only buckets that still hold several components go on.
-        parted = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = reliable_checkpoint(placed.join(parted.select("band"), "band"))
+        parted = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        members = reliable_checkpoint(rest.join(parted.select("band"), "band"))
+        drawn = min(max(LATER_CENTRES, 2 * drawn), MOST_CENTRES)
 
     found = classes.select(*prints, "class").join(reached.withColumnRenamed("id", "class"), "class", "left")
     found = found.select(*prints, F.coalesce("component", "class").alias("component"))
