@@ -23,14 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapstar.llm.membership import hash_bits, may_hold
 from snapstar.llm.words import chunks, hash_words, window_hashes
 from snapstar.session import reliable_checkpoint
 
 WINDOW = 20
 ANCHOR_WORDS = 5
-#: Bits for each repeated anchor, and the largest filter (32 MB).
-BITS_PER_ANCHOR = 16
-MOST_BITS = 1 << 28
 
 
 def anchors(words: np.ndarray, window: int, size: int = ANCHOR_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +41,6 @@ def anchors(words: np.ndarray, window: int, size: int = ANCHOR_WORDS) -> tuple[n
     return place, groups[place]
 
 
-def _bit(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(20)) & np.uint64(bits - 1)
-
-
 def _first_here(hashes: np.ndarray) -> np.ndarray:
     """Sorted positions at which a value is met for the first time."""
     return np.sort(np.unique(hashes, return_index=True)[1])
@@ -66,20 +60,6 @@ def _anchor_counts(rows: DataFrame, window: int) -> DataFrame:
     return rows.select("text").mapInArrow(run, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor")
 
 
-def _anchor_filter(repeated: DataFrame) -> np.ndarray:
-    """The repeated anchors as bits, packed into bytes; at most MOST_BITS of them."""
-    n = repeated.count()
-    bits = min(MOST_BITS, max(1 << 15, 1 << (n * BITS_PER_ANCHOR).bit_length()))
-    # The bitmap functions count bits and blocks from 1.
-    bit = (F.shiftrightunsigned("anchor", 20).bitwiseAND(F.lit(bits - 1)) + 1).alias("bit")
-    blocks = repeated.select(bit).groupBy(F.bitmap_bucket_number("bit").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    packed = np.zeros(bits // 8, np.uint8)
-    for block, data in blocks.select("block", "bits").toLocalIterator():
-        start = (block - 1) * len(data)
-        packed[start : start + len(data)] = np.frombuffer(data, np.uint8)
-    return packed
-
-
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """Remove every word that lies in a window found earlier in the corpus.
 
@@ -91,7 +71,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     each. Windows compare by 64-bit hashes.
     """
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sent = documents.sparkSession.sparkContext.broadcast(_anchor_filter(reliable_checkpoint(_anchor_counts(rows, window))))
+    sent = documents.sparkSession.sparkContext.broadcast(hash_bits(reliable_checkpoint(_anchor_counts(rows, window))))
     kind = rows.schema["key"].dataType.simpleString()
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +82,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
                 owner, starts, hashes = [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
                 for i in range(len(group)):
                     values = words.of(i)
-                    bit = _bit(anchors(values, window)[1], 8 * len(packed))
-                    passed = np.flatnonzero((packed[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
+                    passed = np.flatnonzero(may_hold(packed, anchors(values, window)[1]))
                     if len(passed):
                         whole = window_hashes(values, window)[passed]
                         first = _first_here(whole)
