@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapstar.llm import chat_format, decontamination, language_model, line_frequency, near_duplicates, pieces, repeats, secrets, toxicity
+from snapstar.llm import chat_format, collocations, decontamination, filter_audit, language_model, line_frequency, near_duplicates, pieces, repeats, secrets, simhash, toxicity
 from snapstar.sources.landing import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -107,3 +107,18 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 likelihood of each document, learned from six sevenths of them."""
     scored = language_model.score_documents(_table(spark, tables_dir, "documents"), ~held_out(7))
     return scored.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document, and the component of documents within four bits."""
+    return simhash.similar_fingerprints(_table(spark, tables_dir, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in all their orders."""
+    return filter_audit.filter_audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
