@@ -8,8 +8,12 @@ its result as a DataFrame without collecting it.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from snapstar.plans import bug_changes, intake, role_measures
 from snapstar.plans import dashboard as dash
 from snapstar.plans import history_reports as hr
 from snapstar.plans import measures as m
@@ -18,6 +22,7 @@ from snapstar.plans import reports as r
 from snapstar.plans.loads import weekly_load
 from snapstar.plans.warehouse import SHARED_WAREHOUSES, Warehouse
 from snapstar.session import scratch_folder
+from snapstar.sources import star_tables
 from snapstar.sources.landing import discover_new_exports, read_dump_rows, table_path
 from snapstar.sources.warehouse_io import read_warehouse, write_warehouse
 
@@ -48,6 +53,11 @@ def new_export_discovery(spark: SparkSession, tables_dir: str, token: str = "tra
     return discover_new_exports(listing, held, token)
 
 
+def export_file_intake(spark: SparkSession, tables_dir: str, fallback_day: datetime.date | None = None) -> DataFrame:
+    """Per export file: its snapshot day, what it adds, and whether it came late or again."""
+    return intake.export_file_intake(read_dump_rows(spark, tables_dir), fallback_day)
+
+
 # Dimensions.
 def dim_single_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project, priority, severity, reproducibility and category dimensions."""
@@ -102,6 +112,21 @@ def snapshot_delta_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hr.snapshot_delta_counts(_wh(spark, tables_dir))
 
 
+def bug_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attribute change of every bug between its exports."""
+    return bug_changes.bug_change_log(_wh(spark, tables_dir))
+
+
+def bug_resolution_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each resolved bug was resolved, read from its history."""
+    return bug_changes.bug_resolution_dates(_wh(spark, tables_dir))
+
+
+def workflow_step_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time that bugs spend in each workflow status, by the status that follows."""
+    return bug_changes.workflow_step_times(_wh(spark, tables_dir))
+
+
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hr.load_audit(_wh(spark, tables_dir))
 
@@ -323,6 +348,12 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.kpi_summary(_wh(spark, tables_dir))
 
 
+def measures_by_roles(spark: SparkSession, tables_dir: str, groups: Sequence[str] | None = None, filters: Sequence[role_measures.RoleFilter] | None = None) -> DataFrame:
+    """Headline measures by any roles of the fact, under filters on any roles."""
+    chosen = {k: v for k, v in (("groups", groups), ("filters", filters)) if v is not None}
+    return role_measures.measures_by_roles(_wh(spark, tables_dir), **chosen)
+
+
 # Report pages.
 def dashboard_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every visual of the five report pages as long (page, question, visual, label, measure, value) rows."""
@@ -349,6 +380,11 @@ def bug_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_warehouse(spark, root).fact
 
 
+def warehouse_required_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the empty star, load all exports into it and check its required columns."""
+    return star_tables.warehouse_required_values(_wh(spark, tables_dir), scratch_folder(spark, "star"))
+
+
 def _weekly_root(spark: SparkSession, tables_dir: str) -> str:
     root = scratch_folder(spark, "weekly")
     weekly_load(

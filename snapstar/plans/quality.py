@@ -139,7 +139,11 @@ def snapshot_profile(wh: Warehouse) -> DataFrame:
         F.max("date_submitted").alias("last_submitted"),
         F.sum(missing).alias("missing_cells"),
     )
-    out = per.join(_top_value(s, "priority"), "snapshot_date", "left").join(_top_value(s, "severity"), "snapshot_date", "left")
+    out = per
+    for column in ("priority", "severity"):
+        # Lines of files without a day in their name have a null day, which counts as a day of its own.
+        top = _top_value(s, column).withColumnRenamed("snapshot_date", "top_day")
+        out = out.join(top, F.col("snapshot_date").eqNullSafe(F.col("top_day")), "left").drop("top_day")
     return out.select(
         "snapshot_date",
         F.col("rows").cast("long"),

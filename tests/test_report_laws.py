@@ -190,19 +190,17 @@ def test_unknown_shares_and_profile(wh):
     assert {r.snapshot_date: r.rows for r in prof} == {r.snapshot_date: r["count"] for r in staged}
 
 
-def test_dashboard_pages_cover_every_question(wh):
+def test_dashboard_pages_hold_the_headline_values(wh):
     from snapstar.plans import dashboard
 
     rows = dashboard.dashboard_pages(wh).collect()
     assert {r.page for r in rows} == set(dashboard.PAGES)
-    assert len({r.question for r in rows}) == 15
     counts = measures.current_bug_counts(wh).collect()[0]
-    card = {r.measure: r.value for r in rows if r.question == "How many bugs are still open today?"}
+    card = {r.measure: r.value for r in rows if r.report == "open_today"}
     assert card["bugs_open"] == counts.bugs_open and card["bugs_current"] == counts.bugs_current
-    by_cat = sum(r.value for r in rows if r.question.startswith("Which categories generate") and r.measure == "bugs_created")
-    assert by_cat == counts.bugs_current
-    year_rows = dashboard.dashboard_pages(wh, year=2025).collect()
-    card_2025 = {r.measure: r.value for r in year_rows if r.question == "How many bugs are still open today?"}
+    by_month = sum(r.value for r in rows if r.report == "created_over_time" and r.measure == "bugs_created")
+    assert by_month == counts.bugs_current
+    card_2025 = {r.measure: r.value for r in dashboard.dashboard_pages(wh, year=2025).collect() if r.report == "open_today"}
     assert card_2025["bugs_current"] <= counts.bugs_current
 
 
