@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-TURN = r"(?s)<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n"
 TRAINED_ROLE = "assistant"
 
 
@@ -41,9 +40,20 @@ def render(role: Column, text: Column) -> Column:
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The turns of a formatted conversation as an array of (role, text)."""
-    part = lambda group: F.regexp_extract_all(formatted, F.lit(TURN), F.lit(group))
-    return F.zip_with(part(1), part(2), lambda r, t: F.struct(unescape_role(r).alias("role"), unescape_text(t).alias("text")))
+    """The turns of a formatted conversation as an array of (role, text).
+
+    A turn begins at every start mark and ends at the first end mark after it, wherever
+    they stand; so a mark inside a text never goes unnoticed.
+    """
+    parts = F.split(formatted, r"<\|im_start\|>", -1)
+
+    def turn(part: Column) -> Column:
+        whole = F.substring_index(part, END.rstrip("\n"), 1)
+        role = F.substring_index(whole, "\n", 1)
+        text = F.substring(whole, F.length(role) + 2, F.length(whole))
+        return F.struct(unescape_role(role).alias("role"), unescape_text(text).alias("text"))
+
+    return F.transform(F.slice(parts, 2, F.size(parts)), turn)
 
 
 def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:

@@ -9,7 +9,12 @@ The members of a bucket are compared with one centre, on their full shingle sets
 The centre then leaves the bucket. Where the others are still in several components,
 those with the most links so far become the next centres, until the rest is one
 component. So copies of one original need few comparisons, and no pair of a bucket
-is left out unless its documents are linked already.
+is left out unless its documents are linked already or can't be linked.
+
+What can't be linked follows from the shingles that a document has to itself among all
+that are in some bucket. Two documents share at most the others, and the smaller one of
+a linked pair has few to itself. Only such documents become centres, so a large family
+of texts that differ a little too much ends without comparisons.
 """
 
 from __future__ import annotations
@@ -104,6 +109,12 @@ def components(links: DataFrame) -> DataFrame:
             return edges.toDF("id", "component")
 
 
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """(id, own): how many shingles of each document are in no other set."""
+    single = sets.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("id"), F.count("*").alias("n")).where("n = 1")
+    return single.groupBy("id").agg(F.count("*").alias("own"))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that share at least ``percent`` % of their word shingles.
 
@@ -130,21 +141,27 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     kind = classes.schema["class"].dataType.simpleString()
     nothing = documents.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
     tested, reached = nothing, nothing.toDF("id", "component")
-    members = members.select("band", "id", "n", F.col("id").alias("component"), F.lit(0).cast("long").alias("links"))
+    # Two documents have at least percent / (100 + percent) of their summed sizes in common if they are linked.
+    shared = F.col("n") - F.coalesce("own", F.lit(0))
+    members = members.join(own_shingles(sets), "id", "left").select(
+        "band", "id", "n", shared.alias("shared"), ((100 + percent) * shared >= 2 * percent * F.col("n")).alias("central"), F.col("id").alias("component"), F.lit(0).cast("long").alias("links")
+    )
+    members = reliable_checkpoint(members.join(members.groupBy("band").agg(F.max("central").alias("any")).where("any").select("band"), "band"))
     drawn = 1
     while not members.isEmpty():
         # One centre for all at first; then each bucket draws some of its own among members with about as many links.
         order = F.struct((-F.floor(F.log2(F.col("links") + 1))).alias("links"), F.when(F.col("links") > 0, F.xxhash64("id", "band")).alias("draw"), "id")
         centres = (
-            members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(drawn)))
-            .agg(F.min(F.struct(order.alias("order"), F.col("component"), F.col("n"))).alias("centre"))
-            .select("band", F.col("centre.order.id").alias("centre"), F.col("centre.component").alias("centre_component"), F.col("centre.n").alias("centre_n"))
+            members.where("central").groupBy("band", F.pmod(F.xxhash64("id"), F.lit(drawn)))
+            .agg(F.min(F.struct(order.alias("order"), F.col("component"), F.col("n"), F.col("shared"))).alias("centre"))
+            .select("band", F.col("centre.order.id").alias("centre"), *(F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("component", "n", "shared")))
         )
         ends = F.struct(F.col("centre").alias("id"), F.col("centre_component").alias("component")), F.struct("id", "component")
         pairs = (
             members.join(centres, "band")
             .where(F.col("component") != F.col("centre_component"))
             .where(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
+            .where((100 + percent) * F.least("shared", "centre_shared") >= percent * (F.col("n") + F.col("centre_n")))
             .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"), (F.col("n") + F.col("centre_n")).alias("both"))
             .select(F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("low.component").alias("a_component"), F.col("high.component").alias("b_component"), "both")
             .distinct()
@@ -166,10 +183,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             into = F.coalesce("merged", "component").alias("component")
             reached = reliable_checkpoint(reached.join(merged, "component", "left").select("id", into).union(merged.toDF("id", "component")).distinct())
             more = new.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("more"))
-            rest = rest.join(merged, "component", "left").join(more, "id", "left").select("band", "id", "n", into, (F.col("links") + F.coalesce("more", F.lit(0))).alias("links"))
+            rest = rest.join(merged, "component", "left").join(more, "id", "left").select("band", "id", "n", "shared", "central", into, (F.col("links") + F.coalesce("more", F.lit(0))).alias("links"))
         rest = reliable_checkpoint(rest)
-        # Only buckets that still hold several components go on.
-        parted = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        # Only buckets that still hold several components, and a possible centre, go on.
+        parted = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("central").alias("any")).where("low < high and any")
         members = reliable_checkpoint(rest.join(parted.select("band"), "band"))
         drawn = min(max(LATER_CENTRES, 2 * drawn), MOST_CENTRES)
 

@@ -3,7 +3,8 @@
 A vocabulary learned from natural text covers words and names with few tokens,
 while a random key needs a token for every one or two characters. A long run of
 key characters with fewer characters per token than the limit counts as random,
-unless it is a digest of a known length, a UUID or a number.
+unless it is a digest of a known length, a UUID or a number. Runs of letters count only
+if their case changes often: a word that the vocabulary doesn't know tokenises as badly.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])", re.DOTALL)
+_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])|(?:[^a-z]*[a-z]+[A-Z]){3}")
 #: Hexadecimal digests of 128, 160, 224, 256, 384 and 512 bits, and UUIDs.
 _KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -53,13 +54,16 @@ def find_secrets(text: str, vocabulary: tiktoken.Encoding, chars_per_token: floa
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    fixed = list(found)
-    for m in _RUN.finditer(text):
-        run = m.group()
-        if not _MIXED.match(run) or _KNOWN.match(run) or any(a < m.end() and m.start() < b for a, _, b in fixed):
-            continue
-        if len(run) < chars_per_token * len(vocabulary.encode_ordinary(run)):
-            found.append((m.start(), 3, m.end()))
+    # Random strings are looked for between the fixed spans.
+    at, gaps = 0, []
+    for start, _, end in sorted(found):
+        gaps.append((at, start))
+        at = max(at, end)
+    for start, end in [*gaps, (at, len(text))]:
+        for m in _RUN.finditer(text, start, max(start, end)):
+            run = m.group()
+            if _MIXED.match(run) and not _KNOWN.match(run) and len(run) < chars_per_token * len(vocabulary.encode_ordinary(run)):
+                found.append((m.start(), 3, m.end()))
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 
