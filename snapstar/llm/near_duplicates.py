@@ -5,16 +5,18 @@ of every bin as its signature. An empty bin borrows from a bin that is chosen by
 a fixed random order of its own (optimal densification). Bands of the signature
 form buckets.
 
-The members of a bucket are compared with one centre, on their full shingle sets.
-The centre then leaves the bucket. Where the others are still in several components,
-those with the most links so far become the next centres, until the rest is one
-component. So copies of one original need few comparisons, and no pair of a bucket
-is left out unless its documents are linked already or can't be linked.
-
-What can't be linked follows from the shingles that a document has to itself among all
-that are in some bucket. Two documents share at most the others, and the smaller one of
-a linked pair has few to itself. Only such documents become centres, so a large family
-of texts that differ a little too much ends without comparisons.
+The members of a bucket are compared with one centre, on their full shingle sets, and
+linked documents become one component. The centre then leaves the bucket. Most buckets
+are one component by now. Those that aren't may hold a large family of texts that differ
+a little too much, which would take a comparison for each pair. Two facts settle them:
+
+- Documents that share a shingle of which there are few copies are compared directly.
+- Any other pair shares frequent shingles only. So the smaller one of a linked pair has
+  few rare shingles, and only such documents need to become centres.
+
+Further centres, those with the most links so far first, are drawn until the rest of the
+bucket is one component or has no possible centre. So no pair of a bucket is left out
+unless its documents are linked already or can't be linked.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ from snapstar.llm.words import chunks, hash_words, mix, window_hashes
 from snapstar.session import reliable_checkpoint
 
 BINS, BAND = 128, 4
-#: Centres that a bucket draws at once in the second round; each later one doubles them, up to the most.
-LATER_CENTRES, MOST_CENTRES = 4, 64
+#: A shingle in at most so many of the sets that are left is rare.
+RARE = 8
+#: Each round draws so many times as many centres as the one before, so rounds are few.
+MORE_CENTRES = 4
 _ORDERS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 _SALT = np.arange(1, BINS // BAND + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -109,10 +113,16 @@ def components(links: DataFrame) -> DataFrame:
             return edges.toDF("id", "component")
 
 
-def own_shingles(sets: DataFrame) -> DataFrame:
-    """(id, own): how many shingles of each document are in no other set."""
-    single = sets.select("key", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("key").alias("id"), F.count("*").alias("n")).where("n = 1")
-    return single.groupBy("id").agg(F.count("*").alias("own"))
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """(id, shingle) of the shingles that at most RARE of the sets have."""
+    held = sets.select(F.col("key").alias("id"), F.explode("shingles").alias("shingle"))
+    return held.join(held.groupBy("shingle").count().where(F.col("count") <= RARE).select("shingle"), "shingle").select("id", "shingle")
+
+
+def rare_pairs(rare: DataFrame) -> DataFrame:
+    """(a, b, common): pairs that share rare shingles, and how many; at most RARE - 1 pairs for each of a set's shingles."""
+    left, right = rare.select(F.col("id").alias("a"), "shingle"), rare.select(F.col("id").alias("b"), "shingle")
+    return left.join(right, "shingle").where("a < b").groupBy("a", "b").agg(F.count("*").alias("common"))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -141,54 +151,71 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     kind = classes.schema["class"].dataType.simpleString()
     nothing = documents.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
     tested, reached = nothing, nothing.toDF("id", "component")
-    # Two documents have at least percent / (100 + percent) of their summed sizes in common if they are linked.
-    shared = F.col("n") - F.coalesce("own", F.lit(0))
-    members = members.join(own_shingles(sets), "id", "left").select(
-        "band", "id", "n", shared.alias("shared"), ((100 + percent) * shared >= 2 * percent * F.col("n")).alias("central"), F.col("id").alias("component"), F.lit(0).cast("long").alias("links")
-    )
-    members = reliable_checkpoint(members.join(members.groupBy("band").agg(F.max("central").alias("any")).where("any").select("band"), "band"))
+    # A linked pair has at least percent / (100 + percent) of its summed sizes in common.
+    may_link = lambda common, both: (100 + percent) * common >= percent * both
+    central = may_link(F.col("shared"), 2 * F.col("n"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Test pairs (a, b, their components, both sizes added) on their whole sets."""
+        common = F.size(F.array_intersect("left", "right"))
+        return reliable_checkpoint(
+            pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
+            .join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
+            .select("a", "b", "a_component", "b_component", may_link(common, F.col("both")).alias("linked"))
+        )
+
+    def open_buckets(members: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge the components of linked pairs; buckets with several components and a possible centre stay."""
+        known = reached
+        if not new.isEmpty():
+            # Links join whole components, so later rounds have few of them to merge.
+            merged = components(new.select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))).toDF("component", "merged")
+            into = F.coalesce("merged", "component").alias("component")
+            known = reliable_checkpoint(known.join(merged, "component", "left").select("id", into).union(merged.toDF("id", "component")).distinct())
+            more = new.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("more"))
+            members = members.join(merged, "component", "left").join(more, "id", "left")
+            members = members.select("band", "id", "n", "shared", into, (F.col("links") + F.coalesce("more", F.lit(0))).alias("links"))
+        members = reliable_checkpoint(members)
+        parted = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(central).alias("any")).where("low < high and any")
+        return reliable_checkpoint(members.join(parted.select("band"), "band")), known
+
+    members = members.select("band", "id", "n", F.col("n").alias("shared"), F.col("id").alias("component"), F.lit(0).cast("long").alias("links"))
     drawn = 1
     while not members.isEmpty():
         # One centre for all at first; then each bucket draws some of its own among members with about as many links.
         order = F.struct((-F.floor(F.log2(F.col("links") + 1))).alias("links"), F.when(F.col("links") > 0, F.xxhash64("id", "band")).alias("draw"), "id")
         centres = (
-            members.where("central").groupBy("band", F.pmod(F.xxhash64("id"), F.lit(drawn)))
+            members.where(central)
+            .groupBy("band", F.pmod(F.xxhash64("id"), F.lit(drawn)))
             .agg(F.min(F.struct(order.alias("order"), F.col("component"), F.col("n"), F.col("shared"))).alias("centre"))
             .select("band", F.col("centre.order.id").alias("centre"), *(F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("component", "n", "shared")))
         )
         ends = F.struct(F.col("centre").alias("id"), F.col("centre_component").alias("component")), F.struct("id", "component")
+        both = F.col("n") + F.col("centre_n")
         pairs = (
             members.join(centres, "band")
             .where(F.col("component") != F.col("centre_component"))
-            .where(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
-            .where((100 + percent) * F.least("shared", "centre_shared") >= percent * (F.col("n") + F.col("centre_n")))
-            .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"), (F.col("n") + F.col("centre_n")).alias("both"))
+            .where(may_link(F.least("shared", "centre_shared"), both))
+            .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"), both.alias("both"))
             .select(F.col("low.id").alias("a"), F.col("high.id").alias("b"), F.col("low.component").alias("a_component"), F.col("high.component").alias("b_component"), "both")
             .distinct()
             .join(tested, ["a", "b"], "left_anti")
         )
-        common = F.size(F.array_intersect("left", "right"))
-        compared = reliable_checkpoint(
-            pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
-            .join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
-            .select("a", "b", "a_component", "b_component", (100 * common >= percent * (F.col("both") - common)).alias("linked"))
-        )
-        tested = tested.union(compared.select("a", "b"))
+        found = compared(pairs)
+        tested = tested.union(found.select("a", "b"))
         # A centre has met all members of its bucket, whether or not a pair was left to compare.
         rest = members.join(centres.select("band", F.col("centre").alias("id")), ["band", "id"], "left_anti")
-        new = compared.where("linked")
-        if not new.isEmpty():
-            # Links join whole components, so later rounds have few of them to merge.
-            merged = components(new.select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))).toDF("component", "merged")
-            into = F.coalesce("merged", "component").alias("component")
-            reached = reliable_checkpoint(reached.join(merged, "component", "left").select("id", into).union(merged.toDF("id", "component")).distinct())
-            more = new.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("more"))
-            rest = rest.join(merged, "component", "left").join(more, "id", "left").select("band", "id", "n", "shared", "central", into, (F.col("links") + F.coalesce("more", F.lit(0))).alias("links"))
-        rest = reliable_checkpoint(rest)
-        # Only buckets that still hold several components, and a possible centre, go on.
-        parted = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("central").alias("any")).where("low < high and any")
-        members = reliable_checkpoint(rest.join(parted.select("band"), "band"))
-        drawn = min(max(LATER_CENTRES, 2 * drawn), MOST_CENTRES)
+        members, reached = open_buckets(rest, found.where("linked"))
+        if drawn == 1 and not members.isEmpty():
+            left = reliable_checkpoint(members.select("id", "n", "component").distinct())
+            rare = reliable_checkpoint(rare_shingles(sets.join(left.select(F.col("id").alias("key")), "key", "left_semi")))
+            kept = left.join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left").withColumn("shared", F.col("n") - F.coalesce("rare", F.lit(0))).drop("rare")
+            of = lambda end: kept.select(*(F.col(c).alias(end if c == "id" else f"{end}_{c}") for c in kept.columns))
+            pairs = rare_pairs(rare).join(of("a"), "a").join(of("b"), "b").where("a_component != b_component").withColumn("both", F.col("a_n") + F.col("b_n"))
+            found = compared(pairs.where(may_link(F.col("common") + F.least("a_shared", "b_shared"), F.col("both"))))
+            members = members.drop("shared").join(kept.select("id", "shared"), "id").select(members.columns)
+            members, reached = open_buckets(members, found.where("linked"))
+        drawn *= MORE_CENTRES
 
     found = classes.select(*prints, "class").join(reached.withColumnRenamed("id", "class"), "class", "left")
     found = found.select(*prints, F.coalesce("component", "class").alias("component"))
