@@ -76,8 +76,8 @@ def _redacted(text: str, spans: list[tuple[int, str, int]]) -> str:
     return "".join([*out, text[at:]])
 
 
-def scan_secrets(documents: DataFrame, ranks_file: str, text: str = "text", chars_per_token: float = CHARS_PER_TOKEN) -> DataFrame:
-    """Add ``secret_spans`` and ``redacted_text`` to every row.
+def scan_secrets(documents: DataFrame, ranks_file: str, text: str = "text", chars_per_token: float = CHARS_PER_TOKEN, into: tuple[str, str] = ("secret_spans", "redacted_text")) -> DataFrame:
+    """Add the secrets of each text and the text without them, in the two columns ``into``.
 
     Spans are in code points with an exclusive end. Those of the fixed patterns
     are always kept; a random string is added only where none of them lies. In
@@ -88,7 +88,7 @@ def scan_secrets(documents: DataFrame, ranks_file: str, text: str = "text", char
     """
     with open(ranks_file, "rb") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
-    rows = documents.drop("secret_spans", "redacted_text")
+    rows = documents.drop(*into)
     at = rows.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +99,10 @@ def scan_secrets(documents: DataFrame, ranks_file: str, text: str = "text", char
             clean = [_redacted(t, s) if s else t for t, s in zip(texts, spans, strict=True)]
             listed = [[dict(zip(("start", "kind", "end"), s, strict=True)) for s in row] for row in spans]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(listed, _SPANS), pa.array(clean, pa.string())], names=[*batch.schema.names, "secret_spans", "redacted_text"]
+                [*batch.columns, pa.array(listed, _SPANS), pa.array(clean, pa.string())], names=[*batch.schema.names, *into]
             )
 
-    schema = rows.withColumns({"secret_spans": F.lit(None).cast(SPANS), "redacted_text": F.lit("")}).schema
+    schema = rows.withColumns(dict(zip(into, (F.lit(None).cast(SPANS), F.lit("")), strict=True))).schema
     return rows.mapInArrow(run, schema)
 
 
