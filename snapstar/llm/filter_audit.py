@@ -29,6 +29,7 @@ from snapstar.session import reliable_checkpoint
 
 FILTERS = "ABCDE"
 LEAST_WORDS, LEAST_DISTINCT_PERCENT, MOST_CAPITALS_PERCENT = 200, 50, 2
+COPIES_TOGETHER = 256
 CAPITALS, SIGNS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 BIT = {letter: 1 << i for i, letter in enumerate(FILTERS)}
 ORDERS = list(map("".join, permutations(FILTERS)))
@@ -62,13 +63,17 @@ def repeated_texts(rows: DataFrame, judged: DataFrame) -> DataFrame:
     """The rows of (key, part, hash, text) whose text some smaller key has too.
 
     Only texts whose hash occurs under several keys are read again. Each of them
-    meets the smallest key of its text, so a text that many rows share is no larger
-    a group than any other.
+    meets the smallest key of its text. A text with many copies is dealt out in shares
+    of about COPIES_TOGETHER rows, each with that key.
     """
-    shared = judged.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("hash")
-    again = rows.join(shared, "hash", "left_semi")
-    first = again.groupBy(F.col("hash").alias("same_hash"), F.col("text").alias("same_text")).agg(F.min("key").alias("smaller"))
-    return again.join(first, (F.col("hash") == F.col("same_hash")) & (F.col("text") == F.col("same_text")) & (F.col("smaller") < F.col("key")), "left_semi")
+    shares = F.ceil(F.count("*") / COPIES_TOGETHER).cast("int").alias("shares")
+    shared = judged.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high"), shares).where("low < high").select("hash", "shares")
+    again = rows.join(shared, "hash")
+    first = again.groupBy(F.col("hash").alias("same_hash"), F.col("text").alias("same_text"), "shares").agg(F.min("key").alias("smaller"))
+    first = first.withColumn("same_share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+    dealt = again.withColumn("share", F.pmod(F.xxhash64("key"), F.col("shares")).cast("int"))
+    same = (F.col("hash") == F.col("same_hash")) & (F.col("share") == F.col("same_share")) & (F.col("text") == F.col("same_text"))
+    return dealt.join(first, same & (F.col("smaller") < F.col("key")), "left_semi")
 
 
 def failure_combinations(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", part: str = "source") -> DataFrame:

@@ -103,7 +103,9 @@ def test_tries_find_every_near_pair(spark, monkeypatch, together, pairs):
     assert [reached.get(i, i) for i in range(len(values))] == group.tolist()
 
 
-def test_filter_audit(spark, docs, rows):
+@pytest.mark.parametrize("together", [256, 2])
+def test_filter_audit(spark, docs, rows, monkeypatch, together):
+    monkeypatch.setattr(filter_audit, "COPIES_TOGETHER", together)
     labels = [(20, 1, 0), (22, 1, 1), (31, 0, 1), (34, None, 1), (99, 1, 1)]
     known = {k: (q == 1, t == 1) for k, q, t in labels}
     first, combined = {}, Counter()
