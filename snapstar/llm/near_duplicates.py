@@ -176,6 +176,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             members = members.join(merged, "component", "left").join(more, "id", "left")
             members = members.select("band", "id", "n", "shared", into, (F.col("links") + F.coalesce("more", F.lit(0))).alias("links"))
         members = reliable_checkpoint(members)
+        # A member that is too large or has too little in common for any other one leaves.
+        reach = (100 + percent) * F.col("shared") - percent * F.col("n")
+        limits = members.groupBy("band").agg(F.min("n").alias("least"), F.max(reach).alias("most"))
+        members = members.join(limits, "band").where((reach >= percent * F.col("least")) & (F.col("most") >= percent * F.col("n"))).drop("least", "most")
         parted = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(central).alias("any")).where("low < high and any")
         return reliable_checkpoint(members.join(parted.select("band"), "band")), known
 
