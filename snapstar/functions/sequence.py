@@ -44,6 +44,8 @@ def sequence_keys(
     group_cols = [group_col] if group_col else []
     ordering = group_cols + list(order_cols)
     rows = reliable_checkpoint(df)
+    if rows.isEmpty():  # most weeks bring no new member
+        return rows.withColumn(key_col, F.lit(None).cast("long"))
     tagged = (
         rows.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)

@@ -12,14 +12,18 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snapstar.functions.columns import day_from_text
 from snapstar.plans import bug_changes, intake, role_measures
 from snapstar.plans import dashboard as dash
 from snapstar.plans import history_reports as hr
 from snapstar.plans import measures as m
 from snapstar.plans import quality as q
 from snapstar.plans import reports as r
-from snapstar.plans.loads import weekly_load
+from snapstar.plans import timelines
+from snapstar.plans.loads import load_as_landed, reload_day, weekly_load
+from snapstar.plans.loads import load_run_log as run_log
 from snapstar.plans.warehouse import SHARED_WAREHOUSES, Warehouse
 from snapstar.session import scratch_folder
 from snapstar.sources import star_tables
@@ -354,6 +358,27 @@ def measures_by_roles(spark: SparkSession, tables_dir: str, groups: Sequence[str
     return role_measures.measures_by_roles(_wh(spark, tables_dir), **chosen)
 
 
+# States, flows and periods.
+def bug_state_lookup(spark: SparkSession, tables_dir: str, questions: DataFrame | None = None) -> DataFrame:
+    """The state of each bug on the day that a question asks for."""
+    return timelines.bug_state_lookup(_wh(spark, tables_dir), questions)
+
+
+def backlog_flow_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open bugs of each category from one snapshot day to the next: opened, reopened, moved and resolved."""
+    return timelines.backlog_flow_by_category(_wh(spark, tables_dir))
+
+
+def time_to_resolution_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of bugs still unresolved at each age, per severity."""
+    return timelines.time_to_resolution_curve(_wh(spark, tables_dir))
+
+
+def distinct_counts_any_period(spark: SparkSession, tables_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """Estimated distinct bugs and reporters in any periods, from stored daily sketches."""
+    return timelines.distinct_counts_any_period(_wh(spark, tables_dir), periods)
+
+
 # Report pages.
 def dashboard_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every visual of the five report pages as long (page, question, visual, label, measure, value) rows."""
@@ -402,6 +427,31 @@ def weekly_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_warehouse(spark, _weekly_root(spark, tables_dir)).fact
 
 
+def snapshot_day_reload(spark: SparkSession, tables_dir: str, day: datetime.date | None = None, corrected: DataFrame | None = None) -> DataFrame:
+    """Store the whole history, replace one day by its corrected export and return the mended fact.
+
+    ``corrected`` has the shape of the raw lines. Without it the second latest day is
+    replaced, by the lines of the latest one.
+    """
+    wh, root = _wh(spark, tables_dir), scratch_folder(spark, "reload")
+    write_warehouse(wh, root)
+    if corrected is None:
+        days = hr.snapshot_days(wh)
+        if len(days) > 1:
+            raw = read_dump_rows(spark, tables_dir)
+            day, corrected = days[-2], raw.where(day_from_text("file_name") == F.lit(days[-1]))
+    if corrected is not None:
+        reload_day(spark, corrected, day, root)
+    return read_warehouse(spark, root).fact
+
+
+def load_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the exports as they landed, one run per date, and return what each run changed."""
+    root = scratch_folder(spark, "runs")
+    load_as_landed(spark, read_dump_rows(spark, tables_dir), root)
+    return run_log(spark, root)
+
+
 def fact_foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphaned fact keys of the warehouse that the weekly load writes."""
     wh = read_warehouse(spark, _weekly_root(spark, tables_dir))

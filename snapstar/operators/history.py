@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapstar.config import FACT_COLUMNS, FACT_ROLES, OS_PARTS
@@ -53,7 +53,11 @@ def attach_keys(
 def history_rows(keyed: DataFrame) -> DataFrame:
     """The history fact of keyed rows, with validity intervals and date keys."""
     by_bug = Window.partitionBy("bug_id").orderBy("snapshot_date")
-    nxt = F.lead("snapshot_date").over(by_bug)
+    return fact_rows(keyed, F.lead("snapshot_date").over(by_bug))
+
+
+def fact_rows(keyed: DataFrame, nxt: Column) -> DataFrame:
+    """Keyed rows as fact rows, each valid until the day before ``nxt``, the bug's next row."""
     valid_from_id = date_key("snapshot_date")
     return keyed.select(
         (valid_from_id.cast("long") * F.lit(10**10) + F.col("bug_id")).alias("bug_fact_key"),
@@ -68,6 +72,39 @@ def history_rows(keyed: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
+def moved_intervals(stored: DataFrame, loaded: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
+    """What changes in the history when the rows of some days are replaced.
+
+    ``stored`` is the fact with ``snapshot_date``, and ``loaded`` has the (bug_id,
+    snapshot_date) of the rows that ``days`` hold from now on. The result has every row of
+    those days, old or new, and every other row whose interval ends elsewhere now:
+    ``was`` and ``now`` say whether the row exists before and after, ``was_current``
+    whether it was current, ``next_day`` is the bug's next row, and ``known`` tells
+    whether the bug had any row before.
+
+    Only rows that end on or after the eve of the first day can change, so a load of
+    newer days reads just the current rows.
+    """
+    eve = date_key(F.date_sub(F.lit(min(days)), 1))
+    replaced = F.col("snapshot_date").isin(list(days))
+    near = stored.where(F.col("valid_to_id").isNull() | (F.col("valid_to_id") >= eve))
+    old = near.select("bug_id", "snapshot_date", "valid_to_id", "is_current", F.lit(True).alias("was"), (~replaced).alias("now"))
+    nothing = F.lit(None)
+    new = loaded.select("bug_id", "snapshot_date", nothing.cast("int").alias("valid_to_id"), F.lit(False).alias("is_current"), F.lit(False).alias("was"), F.lit(True).alias("now"))
+    rows = (
+        old.unionByName(new)
+        .repartition("bug_id")  # serves the grouping and the windows
+        .groupBy("bug_id", "snapshot_date")
+        .agg(F.max("valid_to_id").alias("valid_to_id"), F.max("is_current").alias("was_current"), F.max("was").alias("was"), F.max("now").alias("now"))
+    )
+    later = Window.partitionBy("bug_id").orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns(
+        {"next_day": F.min(F.when(F.col("now"), F.col("snapshot_date"))).over(later), "known": F.max("was").over(Window.partitionBy("bug_id"))}
+    )
+    moved = ~F.col("valid_to_id").eqNullSafe(date_key(F.date_sub("next_day", 1)))
+    return rows.where(replaced | moved).drop("valid_to_id")
+
+
 def interval_bounds(fact: DataFrame) -> DataFrame:
     """Fact rows with ``valid_from`` and ``valid_to`` as dates (``valid_to`` null when open)."""
     return fact.withColumn("valid_from", key_to_date("valid_from_id")).withColumn("valid_to", key_to_date("valid_to_id"))
