@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapstar.functions.columns import day_from_text
-from snapstar.plans import bug_changes, intake, role_measures
+from snapstar.plans import bug_changes, duplicates, intake, role_measures
 from snapstar.plans import dashboard as dash
 from snapstar.plans import history_reports as hr
 from snapstar.plans import measures as m
@@ -379,6 +379,11 @@ def distinct_counts_any_period(spark: SparkSession, tables_dir: str, periods: Da
     return timelines.distinct_counts_any_period(_wh(spark, tables_dir), periods)
 
 
+def duplicate_candidates(spark: SparkSession, tables_dir: str, most: int = 3) -> DataFrame:
+    """For each bug new in the latest export, the known bugs worded most like it."""
+    return duplicates.duplicate_candidates(_wh(spark, tables_dir), most)
+
+
 # Report pages.
 def dashboard_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every visual of the five report pages as long (page, question, visual, label, measure, value) rows."""

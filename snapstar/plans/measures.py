@@ -179,17 +179,13 @@ def top_developer_by_year(wh: Warehouse) -> DataFrame:
 def _joined_winners(counts: DataFrame, name_col: str, count_col: str, sep: str) -> DataFrame:
     """Names with the highest count, ascending and joined, and that count; one row.
 
-    ``counts`` has one row per group, so the collected list is bounded by the
-    number of groups (names of a dimension), not by the fact.
+    ``counts`` has one row per group. Only the groups with the highest count are gathered.
     """
-    top = counts.agg(
-        F.max(count_col).alias("best"),
-        F.collect_list(F.struct(F.col(count_col).alias("c"), F.col(name_col).alias("n"))).alias("all"),
-    )
-    winners = F.array_sort(F.transform(F.filter(F.col("all"), lambda x: x["c"] == F.col("best")), lambda x: x["n"]))
-    return top.select(
-        F.coalesce(F.array_join(winners, sep), F.lit("")).alias("winners"),
-        F.coalesce(F.col("best"), F.lit(0)).cast("long").alias("best"),
+    highest = counts.agg(F.max(count_col).alias("best"))
+    winners = counts.join(F.broadcast(highest), F.col(count_col) == F.col("best"))
+    return winners.agg(
+        F.array_join(F.array_sort(F.collect_list(name_col)), sep).alias("winners"),
+        F.coalesce(F.max("best"), F.lit(0)).cast("long").alias("best"),
     )
 
 

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from snapstar.plans import bug_changes, history_reports, measures, quality, reports, role_measures, timelines
+from snapstar.plans import bug_changes, duplicates, history_reports, measures, quality, reports, role_measures, timelines
 from snapstar.plans.reference_sql import oracle_queries
 from snapstar.plans.warehouse import warehouse_from_exports
 from snapstar.sources.landing import discover_new_exports, table_path
@@ -22,7 +22,7 @@ IN_MEMORY = {
     "bug_history_backfill": lambda wh: wh.fact,
     "weekly_snapshot_load": lambda wh: wh.fact,
 }
-MODULES = (measures, reports, history_reports, quality, bug_changes, role_measures, timelines)
+MODULES = (measures, reports, history_reports, quality, bug_changes, role_measures, timelines, duplicates)
 
 
 def report_of(name: str):
