@@ -18,7 +18,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapstar.config import FACT_COLUMNS, FACT_ROLES, OS_PARTS
+from snapstar.config import FACT_COLUMNS, FACT_ROLES, OS_PARTS, UNKNOWN_KEY
 from snapstar.functions.columns import date_key, date_key_or_zero, key_to_date, match_key
 
 
@@ -31,16 +31,20 @@ def attach_keys(
 
     ``name_members`` holds (dimension, match_key, member_id); ``os_members``
     holds the three part keys and ``os_id``. Spark broadcasts the lookups
-    that are small in bytes; for the others it shuffles.
+    that are small in bytes; for the others it shuffles. Unknown values have no member,
+    so they are spread over all tasks instead of meeting in one.
     """
     out = rows
     for role, (family, column) in FACT_ROLES.items():
         lookup = name_members.where(F.col("dimension") == family).select(
-            F.col("match_key").alias(f"_{role}_key"), F.col("member_id").alias(f"_{role}_member")
+            F.col("match_key").alias(f"_{role}_key"), F.col("member_id").alias(f"_{role}_member"), F.lit(0).cast("long").alias("_spread")
         )
-        out = out.withColumn(f"_{role}_key", match_key(column)).join(lookup, f"_{role}_key", "left")
+        key = match_key(column)
+        known = F.coalesce(key != UNKNOWN_KEY, F.lit(False))
+        out = out.withColumns({f"_{role}_key": F.when(known, key), "_spread": F.when(known, F.lit(0).cast("long")).otherwise(F.col("bug_id"))})
+        out = out.join(lookup, [f"_{role}_key", "_spread"], "left")
         out = out.withColumn(f"{role}_id", F.coalesce(F.col(f"_{role}_member"), F.lit(0)).cast("long")).drop(
-            f"_{role}_key", f"_{role}_member"
+            f"_{role}_key", f"_{role}_member", "_spread"
         )
     part_keys = [f"{c}_key" for c in OS_PARTS]
     os_lookup = os_members.select(*part_keys, F.col("os_id").alias("_os_member"))

@@ -44,18 +44,15 @@ def daily_valid_counts(
     ordered = sorted(set(days))
     n = len(ordered)
     arr = F.array(*[F.lit(d) for d in ordered])
-    b = interval_bounds(fact)
-    lo = F.size(F.filter(arr, lambda x: x < F.col("valid_from")))
-    hi = F.when(F.col("valid_to").isNull(), F.lit(n)).otherwise(F.size(F.filter(arr, lambda x: x <= F.col("valid_to"))))
     groups = list(group_cols) or ["_all"]
-    b = b.withColumn("_all", F.lit(0)) if not group_cols else b
+    b = fact.withColumn("_all", F.lit(0)) if not group_cols else fact
     vals = {k: F.coalesce(v, F.lit(False)).cast("long") for k, v in measures.items()}
-    events = b.select(
-        *groups,
-        lo.alias("_lo"),
-        hi.alias("_hi"),
-        *[v.alias(k) for k, v in vals.items()],
-    ).where(F.col("_hi") > F.col("_lo"))
+    # Few different intervals occur, so the days are only looked up for their sums.
+    b = b.select(*groups, "valid_from_id", "valid_to_id", *[v.alias(k) for k, v in vals.items()])
+    b = interval_bounds(b.groupBy(*groups, "valid_from_id", "valid_to_id").agg(*[F.sum(k).alias(k) for k in vals]))
+    lo = F.size(F.filter(arr, lambda x: x < F.col("valid_from")))
+    hi = F.when(F.col("valid_to").isNull(), F.lit(n)).otherwise(F.size(F.filter(arr, lambda x: x <= F.col("valid_to"))))
+    events = b.select(*groups, lo.alias("_lo"), hi.alias("_hi"), *vals).where(F.col("_hi") > F.col("_lo"))
     events = events.select(
         *groups,
         F.explode(F.array(F.struct(F.col("_lo").alias("idx"), F.lit(1).alias("sign")),

@@ -142,19 +142,22 @@ def _format_summary(df: DataFrame) -> DataFrame:
     ).withColumn("mean_days", w["d"].cast("double"))
 
 
-def developer_candidates(f: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Assignees (key 0 excluded) with current resolved bugs and a defined fix time."""
-    per_dev = f.where(assigned()).groupBy(*group_cols, "assignee_id", "assignee_name").agg(
+def developer_candidates(wh: Warehouse, f: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Assignees (key 0 excluded) with current resolved bugs and a defined fix time.
+
+    Names join after the aggregation, so one row per developer is looked up.
+    """
+    per_dev = f.where(assigned()).groupBy(*group_cols, "assignee_id").agg(
         count_where(current() & is_resolved()).alias("n"),
         F.avg(F.when(current() & is_fixed(), days())).alias("d"),
     )
-    return per_dev.where((F.col("n") > 0) & F.col("d").isNotNull()).withColumnRenamed("assignee_name", "user_name")
+    names = wh.lookup("user", "assignee", with_key=False).withColumnRenamed("assignee_name", "user_name")
+    return per_dev.where((F.col("n") > 0) & F.col("d").isNotNull()).join(names, "assignee_id")
 
 
 def top_developer(wh: Warehouse) -> DataFrame:
     """Developer with the most current resolved bugs and their mean fix time, as one line."""
-    f = labeled(wh, ["resolution", "assignee"])
-    picked = _developer_summary(developer_candidates(f, []), [])
+    picked = _developer_summary(developer_candidates(wh, labeled(wh, ["resolution"]), []), [])
     return _format_summary(picked).select("summary", "user_name", "bugs", "mean_days")
 
 
@@ -170,9 +173,9 @@ def submission_month(key: str | Column = "date_submitted_id") -> Column:
 
 def top_developer_by_year(wh: Warehouse) -> DataFrame:
     """Top developer line for each submission year that has a current bug."""
-    f = labeled(wh, ["resolution", "assignee"]).withColumn("year", submission_year())
+    f = labeled(wh, ["resolution"]).withColumn("year", submission_year())
     years = f.where(current()).select("year").distinct()
-    picked = _developer_summary(developer_candidates(f, ["year"]), ["year"])
+    picked = _developer_summary(developer_candidates(wh, f, ["year"]), ["year"])
     return _format_summary(years.join(picked, "year", "left")).select("year", "summary", "user_name", "bugs", "mean_days")
 
 

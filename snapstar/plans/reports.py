@@ -382,10 +382,6 @@ def resolution_breakdown_override(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- operating systems
 
 
-def _os_rows(wh: Warehouse) -> DataFrame:
-    return wh.fact.join(wh.os_lookup(), "os_id")
-
-
 def bugs_by_os(wh: Warehouse) -> DataFrame:
     """OS names ranked by current bugs; unknown names form one 'Unknown' group."""
     os = wh.os_lookup()
@@ -420,16 +416,20 @@ def bugs_by_os_family(wh: Warehouse, rules=OS_FAMILY_RULES) -> DataFrame:
 
 
 def bugs_rollup_os(wh: Warehouse) -> DataFrame:
-    """Bugs by platform > OS > version with subtotals; groups compare by match key."""
-    rows = _os_rows(wh)
+    """Bugs by platform > OS > version with subtotals; groups compare by match key.
+
+    The history is first reduced to one row per bug and system, which the subtotals then copy.
+    """
+    per_bug = wh.fact.groupBy("os_id", "bug_id").agg(count_where(current()).alias("_current"), F.count(F.lit(1)).alias("_rows"))
+    rows = per_bug.join(wh.os_lookup(), "os_id")
     keys = ["os_platform_key", "os_name_key", "os_version_key"]
     agg = rows.rollup(*keys).agg(
         F.grouping_id().alias("level"),
         F.min("os_platform").alias("os_platform"),
         F.min("os_name").alias("os_name"),
         F.min("os_version").alias("os_version"),
-        count_where(current()).alias("bugs_current"),
-        F.count(F.lit(1)).alias("history_rows"),
+        F.sum("_current").alias("bugs_current"),
+        F.sum("_rows").alias("history_rows"),
         F.count_distinct("bug_id").alias("distinct_bugs"),
     )
     lv = F.col("level")
