@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapstar.config import CLOSED, FACT_ROLES, FIXED, NO_DATA_TEXT, RESOLVED
+from snapstar.config import CLOSED, FACT_ROLES, FIXED, NO_DATA_TEXT, RESOLVED, UNKNOWN, UNKNOWN_KEY
 from snapstar.functions.columns import (
     count_where,
     distinct_where,
@@ -23,19 +23,29 @@ from snapstar.functions.columns import (
     resolution_days,
     safe_divide,
 )
+from snapstar.operators.history import SMALL_DIMENSION
 from snapstar.plans.warehouse import Warehouse
 
 
-def labeled(wh: Warehouse, roles: Iterable[str], fact: DataFrame | None = None) -> DataFrame:
+def labeled(wh: Warehouse, roles: Iterable[str], fact: DataFrame | None = None, small: int = SMALL_DIMENSION) -> DataFrame:
     """Fact rows with ``<role>_name`` and ``<role>_key`` for each named role.
 
-    Only the roles a report needs are joined; each join is a broadcast of a
-    small dimension or a shuffle join when the dimension is large.
+    Only the roles a report needs are joined. Dimensions of at most ``small`` members are
+    broadcast. For a larger one the rows are shuffled by key; those of the unknown
+    member need no lookup, so they are spread over all tasks instead of meeting in one.
     """
     out = wh.fact if fact is None else fact
-    for role in roles:
+    # Broadcasts first, so that the rows are narrow when they are shuffled.
+    for role in sorted(roles, key=lambda r: wh.member_counts.get(FACT_ROLES[r][0], 0) > small):
         family = FACT_ROLES[role][0]
-        out = out.join(wh.lookup(family, role), f"{role}_id", "left")
+        lookup, key = wh.lookup(family, role), F.col(f"{role}_id")
+        if wh.member_counts.get(family, 0) <= small:
+            out = out.join(F.broadcast(lookup), f"{role}_id", "left")
+            continue
+        out = out.withColumn("_spread", F.when(key == 0, F.col("bug_id")).otherwise(0))
+        out = out.join(lookup.where(key != 0).withColumn("_spread", F.lit(0).cast("long")), [f"{role}_id", "_spread"], "left").drop("_spread")
+        unknown = {f"{role}_name": UNKNOWN, f"{role}_key": UNKNOWN_KEY}
+        out = out.withColumns({c: F.when(key == 0, F.lit(value)).otherwise(F.col(c)) for c, value in unknown.items()})
     return out
 
 
