@@ -157,3 +157,11 @@ def test_near_duplicates_equal_all_pairs(spark):
                 changed = True
     found = near_duplicates.near_duplicates(table).collect()
     assert {r.doc_id: r.component_id for r in found} == group and links
+
+
+def test_documents_meet_in_one_of_their_buckets(spark):
+    both, other = [3, 5], [5]
+    members = spark.createDataFrame([(3, 1, 1, both), (5, 1, 1, both), (3, 2, 2, both), (5, 2, 2, both), (5, 4, 4, other), (3, 6, 1, [3])], "band long, id long, component long, bands array<long>")
+    centres = members.where("id = 1").selectExpr("band", "component as centre_component", "bands as centre_bands")
+    met = near_duplicates.meetings(members, centres).select("band", "id").collect()
+    assert sorted(map(tuple, met)) == [(3, 2), (5, 4)]
