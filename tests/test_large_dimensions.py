@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from snapstar.config import FACT_ROLES
+from snapstar.operators.dimensions import name_member_candidates, os_member_candidates
 from snapstar.operators.history import attach_keys
 from snapstar.plans.measures import labeled
 from snapstar.plans.warehouse import build_warehouse
@@ -41,3 +42,10 @@ def test_lookups_of_small_dimensions_move_no_history_rows(spark, wh):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("candidates", [name_member_candidates, os_member_candidates])
+def test_members_are_found_without_sorting_all_rows(wh, candidates):
+    plan = candidates(wh.kept)._jdf.queryExecution().executedPlan().toString()
+    # The plan ends with the rows that are read, so its last step is the first one.
+    assert plan.rindex("HashAggregate") > plan.rindex("SortAggregate")
