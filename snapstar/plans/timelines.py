@@ -89,7 +89,8 @@ def time_to_resolution_curve(wh: Warehouse) -> DataFrame:
     only from then on. Left out are bugs resolved in their first row, and those without a
     submission day or with one after it. Rows with an unknown resolution say nothing.
     """
-    rows = with_resolved(wh).where("resolution_id != 0")
+    # Dealt out by bug first: to find a bug's first row, each task sorts no more than its own bugs.
+    rows = with_resolved(wh).where("resolution_id != 0").repartition("bug_id")
     first = F.min(F.struct("valid_from_id", "resolved", "date_submitted_id", "severity_id")).alias("first")
     bugs = rows.groupBy("bug_id").agg(first, F.min(F.when(F.col("resolved"), F.col("valid_from_id"))).alias("resolved_id"), F.max("valid_from_id").alias("last_id"))
     bugs = bugs.where("not first.resolved and first.date_submitted_id != 0 and first.date_submitted_id <= first.valid_from_id")

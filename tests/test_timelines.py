@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from snapstar.functions.columns import key_to_date
-from snapstar.plans.timelines import daily_activity, distinct_counts
+from snapstar.plans.timelines import daily_activity, distinct_counts, time_to_resolution_curve
 from snapstar.plans.warehouse import warehouse_from_exports
 from tests.conftest import data_dir
 from tests.exports import day
@@ -25,3 +25,10 @@ def test_sketches_of_days_answer_overlapping_periods(spark):
     assert found.keys() == expected.keys() and len(found) > 2
     for key, counts in expected.items():
         assert found[key] == pytest.approx(counts, rel=0.05)
+
+
+def test_first_rows_are_sorted_only_within_their_bugs(spark):
+    wh = warehouse_from_exports(spark, data_dir("sf0.001"))
+    plan = time_to_resolution_curve(wh)._jdf.queryExecution().executedPlan().toString()
+    # The plan ends with the rows that are read: they are dealt out by bug before any sorting.
+    assert "hashpartitioning(bug_id" in plan[plan.rindex("SortAggregate") :]
