@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.sql import functions as F
+
 from snapstar.operators.staging import stage_snapshot_rows
 from snapstar.operators.validation import checked_rows
+from snapstar.plans.warehouse import build_warehouse
+from snapstar.session import FILE_ROWS, reliable_checkpoint
+from snapstar.sources.warehouse_io import read_warehouse, write_warehouse
 from tests.exports import day, line, raw_lines
 
 
@@ -26,3 +33,17 @@ def test_repeats_conflicts_and_next_days_are_found_together(spark):
     following = {(r.bug_id, r.snapshot_date): r.next_day for r in rows if r.snapshot_date and not r.quarantined}
     one, two, three = map(day, days)
     assert following == {(1, one): two, (1, two): three, (1, three): None, (2, one): three, (2, three): None, (3, one): None, (4, two): None}
+
+
+def test_stored_steps_have_files_of_bounded_rows(spark):
+    stored = reliable_checkpoint(spark.range(2 * FILE_ROWS + 1).coalesce(1))
+    assert stored.count() == 2 * FILE_ROWS + 1 and len(stored.inputFiles()) == 3
+
+
+def test_a_warehouse_stored_without_marks_keeps_its_rows(spark, tmp_path):
+    wh = build_warehouse(raw_lines(spark, [line(1, "2025-06-02"), line(2, "2025-06-02", summary="one"), line(2, "2025-06-02", summary="other")]))
+    root = str(tmp_path)
+    write_warehouse(replace(wh, checked=wh.checked.withColumn("quarantined", F.lit(None).cast("boolean"))), root)
+    stored = read_warehouse(spark, root)
+    assert [r.bug_id for r in stored.kept.collect()] == [1]
+    assert [(r.bug_id, r.rule) for r in stored.report.collect()] == [(2, "duplicate_key")]
