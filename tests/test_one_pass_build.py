@@ -6,8 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from snapstar.operators.staging import stage_snapshot_rows
-from snapstar.operators.validation import checked_rows
+from snapstar.operators.staging import clean_snapshot_rows, distinct_rows, stage_snapshot_rows
+from snapstar.operators.validation import checked_rows, marked_rows
+from snapstar.plans.loads import DAY_KEY
 from snapstar.plans.warehouse import build_warehouse
 from snapstar.session import FILE_ROWS, reliable_checkpoint
 from snapstar.sources.warehouse_io import read_warehouse, write_warehouse
@@ -20,6 +21,12 @@ def test_lines_move_once_and_are_not_held_in_hash_tables(spark):
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan
 
 
+def test_loaded_lines_are_sorted_once_to_be_stored_by_day(spark):
+    rows = marked_rows(distinct_rows(clean_snapshot_rows(raw_lines(spark, [line(1, "2025-06-02")])), DAY_KEY), DAY_KEY)
+    plan = rows.sortWithinPartitions("snapshot_date")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1
+
+
 def test_repeats_conflicts_and_next_days_are_found_together(spark):
     days = ("2025-06-02", "2025-06-09", "2025-06-16")
     lines = [line(1, d, summary="same") for d in days for _ in range(2)]
